@@ -1,0 +1,58 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of one key to one task. When one person
+holds a third of all credits, that task does a third of the work. These helpers
+find such heavy keys with a cheap aggregation (partial counts per task, so the
+count itself is balanced), join their rows against a broadcast copy of the
+matching lookup rows, and shuffle-join only the remaining, balanced keys. The
+number of heavy keys is bounded by construction: at most ``max_hot`` keys can
+each hold more than ``1 / max_hot`` of the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
+    """Keys holding more than ``1 / max_hot`` of ``df``'s rows (never more
+    than ``max_hot`` of them). Null keys are ignored."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        if total == 0:
+            return []
+        rows = counts.where(F.col("n") * F.lit(max_hot) > F.lit(total)).select(key).collect()
+        return [r[0] for r in rows]
+    finally:
+        counts.unpersist()
+
+
+def skew_split_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    max_hot: int = 1000,
+) -> DataFrame:
+    """``facts.join(lookup, key, how)`` with heavy keys of ``facts`` joined
+    against a broadcast of their lookup rows. ``lookup`` must hold each key
+    once (or a few times), so the broadcast holds at most ``max_hot`` keys'
+    rows. Exact: the two halves partition ``facts`` by key."""
+    if how not in ("inner", "left"):
+        raise ValueError("skew_split_join supports inner and left joins")
+    hot = hot_keys(facts, key, max_hot)
+    if not hot:
+        return facts.join(lookup, key, how)
+    key_type = dict(facts.dtypes)[key]
+    hot_df = facts.sparkSession.createDataFrame([(k,) for k in hot], f"{key} {key_type}")
+    is_hot = F.broadcast(hot_df)
+    lookup_hot = lookup.join(is_hot, key, "left_semi")
+    facts_hot = facts.join(is_hot, key, "left_semi")
+    facts_cold = facts.join(is_hot, key, "left_anti")
+    return facts_hot.join(F.broadcast(lookup_hot), key, how).unionByName(
+        facts_cold.join(lookup, key, how)
+    )
