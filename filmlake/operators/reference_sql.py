@@ -1,7 +1,7 @@
 """DuckDB SQL that states what several catalogue queries return.
 
-Each ``<name>.sql`` file beside this module computes one query over the raw
-tables, registered as views under their table names. A file may read another
+Each ``<name>.sql`` file beside the code of its query (in ``operators`` or
+``streaming``) computes one query over the raw tables, registered as views under their table names. A file may read another
 query's result by its name (for example ``movies_clean``); ``reference_sql``
 inlines those as common table expressions, so every returned text runs alone.
 The test suite compares the Spark operators with these statements.
@@ -13,16 +13,21 @@ import re
 from functools import cache
 from pathlib import Path
 
-_HERE = Path(__file__).resolve().parent
+_PACKAGE = Path(__file__).resolve().parent.parent
+_FOLDERS = (_PACKAGE / "operators", _PACKAGE / "streaming")
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in _FOLDERS for p in folder.glob("*.sql")}
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_files())
 
 
 @cache
 def _body(name: str) -> str:
-    text = (_HERE / f"{name}.sql").read_text()
+    text = _files()[name].read_text()
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
