@@ -32,6 +32,7 @@ from filmlake.functions import (
     sorted_distinct_join,
     weighted_score,
 )
+from filmlake.operators.skew import skew_split_join
 
 MOVIES_CLEAN_COLUMNS: tuple[tuple[str, str], ...] = (
     ("tconst", "string"),
@@ -128,7 +129,7 @@ def directors_per_title(
     if titles is not None:
         credits = credits.join(titles.select("tconst"), "tconst", "left_semi")
     credits = credits.distinct()
-    named = credits.join(person_names(names), "nconst", "inner").where(F.col("name").isNotNull())
+    named = skew_split_join(credits, person_names(names), "nconst").where(F.col("name").isNotNull())
     return named.groupBy("tconst").agg(
         sorted_distinct_join(F.collect_set("name"), ", ").alias("director")
     )
@@ -187,23 +188,39 @@ def retained_movies(
     return attach_ratings(movies, ratings, min_votes=min_votes)
 
 
-def attach_people_and_locales(
+def attach_attributes(
     movies: DataFrame,
     principals: DataFrame,
     names: DataFrame,
     akas: DataFrame | None,
 ) -> DataFrame:
-    """Explode retained movies into catalogue rows with directors and locales."""
+    """Attach directors and locales to movies (one row per title)."""
     out = movies.join(directors_per_title(principals, names, titles=movies), "tconst", "left")
     if akas is not None:
         out = out.join(locales_per_title(akas, titles=movies), "tconst", "left")
-    out = explode_genres(out)
+    return out
+
+
+def finish_catalogue(movies: DataFrame) -> DataFrame:
+    """Explode genres and derive decade and weighted score: catalogue rows in
+    the catalogue's column order and types."""
+    out = explode_genres(movies)
     out = out.withColumn("decade", decade_of("startYear")).withColumn(
         "weighted_score", weighted_score("averageRating", "numVotes")
     )
     return conform(out, MOVIES_CLEAN_COLUMNS)
 
 
+def attach_people_and_locales(
+    movies: DataFrame,
+    principals: DataFrame,
+    names: DataFrame,
+    akas: DataFrame | None,
+) -> DataFrame:
+    """Explode retained movies into catalogue rows with directors and locales."""
+    return finish_catalogue(attach_attributes(movies, principals, names, akas))
+
+
 def build_movies_clean(
     basics: DataFrame,
     ratings: DataFrame,

@@ -1,7 +1,8 @@
 """DuckDB SQL that states what several catalogue queries return.
 
-Each ``<name>.sql`` file beside the code of its query (in ``operators`` or
-``streaming``) computes one query over the raw tables, registered as views under their table names. A file may read another
+Each ``<name>.sql`` file beside the code of its query (in ``operators``,
+``streaming`` or ``plans``) computes one query over the raw tables,
+registered as views under their table names. A file may read another
 query's result by its name (for example ``movies_clean``); ``reference_sql``
 inlines those as common table expressions, so every returned text runs alone.
 The test suite compares the Spark operators with these statements.
@@ -14,7 +15,7 @@ from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent.parent
-_FOLDERS = (_PACKAGE / "operators", _PACKAGE / "streaming")
+_FOLDERS = (_PACKAGE / "operators", _PACKAGE / "streaming", _PACKAGE / "plans")
 
 
 def _files() -> dict[str, Path]:
