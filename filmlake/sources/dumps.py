@@ -149,6 +149,8 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
         escape="",
         inferSchema=False,
         enforceSchema=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         mode="PERMISSIVE",
     )
 
