@@ -29,12 +29,16 @@ LIGHT_COLUMNS: tuple[str, ...] = (
     "isAdult",
 )
 
-RANKING = (
-    F.col("weighted_score").desc_nulls_last(),
-    F.col("numVotes").desc_nulls_last(),
-    F.col("averageRating").desc_nulls_last(),
-    F.col("tconst").asc(),
-)
+
+def ranking() -> tuple[Column, ...]:
+    """Order of the best-movie lists: weighted score, votes and rating, all
+    descending, then id."""
+    return (
+        F.col("weighted_score").desc_nulls_last(),
+        F.col("numVotes").desc_nulls_last(),
+        F.col("averageRating").desc_nulls_last(),
+        F.col("tconst").asc(),
+    )
 
 
 def movies_light(
@@ -169,10 +173,16 @@ def top_genres(d: DataFrame, n: int = 20) -> DataFrame:
 def first_genre_rows(d: DataFrame) -> DataFrame:
     """One row per title: its row with the smallest genre; a null genre only
     when it is the title's sole row. Other columns come from that row."""
-    rest = [c for c in d.columns if c not in ("tconst",)]
-    best = F.min(F.struct(F.col("genre").isNull().alias("_no_genre"), *[F.col(c) for c in rest]))
+    rest = [c for c in d.columns if c not in ("tconst", "genre")]
+    best = F.min(
+        F.struct(
+            F.col("genre").isNull().alias("_no_genre"),
+            F.col("genre"),
+            *[F.col(c) for c in rest],
+        )
+    )
     return d.groupBy("tconst").agg(best.alias("_row")).select(
-        "tconst", *[F.col(f"_row.{c}").alias(c) for c in rest]
+        "tconst", *[F.col(f"_row.{c}").alias(c) for c in d.columns if c != "tconst"]
     )
 
 
@@ -181,7 +191,7 @@ def top_movies(d: DataFrame, n: int = 100) -> DataFrame:
     then id, each shown with its first genre."""
     cols = ["tconst", "primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"]
     firsts = first_genre_rows(d.select(*cols, "weighted_score"))
-    return ranked(firsts, RANKING, n).select("rank", *cols)
+    return ranked(firsts, ranking(), n).select("rank", *cols)
 
 
 def browse_table(d: DataFrame) -> DataFrame:
@@ -217,7 +227,7 @@ def top_movies_by_genre(d: DataFrame, k: int = 10) -> DataFrame:
     """Per genre, its ``k`` best rows by weighted score, votes, rating, then id.
     The per-genre limit is applied inside each task before the shuffle, so a
     dominant genre sends only ``k`` rows per task."""
-    w = Window.partitionBy("genre").orderBy(*RANKING)
+    w = Window.partitionBy("genre").orderBy(*ranking())
     return (
         d.where(F.col("genre").isNotNull())
         .withColumn("rank", F.row_number().over(w).cast("int"))
