@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions import (
+    NULL_TOKENS,
     canonical_genres,
     decade_of,
     mask_outside,
@@ -84,7 +85,10 @@ def movie_titles(
 ) -> DataFrame:
     """Typed movies released in or after ``min_year``: one row per title with a
     masked runtime, a filled adult flag and the canonical packed genres."""
-    typed = typed_titles(basics)
+    # A title type that is not a null token can be matched on the raw column,
+    # which lets the Parquet scan skip row groups of other types.
+    raw = basics.where(F.col("titleType") == F.lit(title_type)) if title_type not in NULL_TOKENS else basics
+    typed = typed_titles(raw)
     return typed.where(
         (F.col("titleType") == F.lit(title_type)) & (F.col("startYear") >= F.lit(min_year))
     ).select(
