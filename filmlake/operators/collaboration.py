@@ -46,9 +46,13 @@ def collab_edges(
         .join(titles.select("tconst").distinct(), "tconst", "left_semi")
         .distinct()
     )
-    named = skew_split_join(credits, person_names(names), "nconst", max_hot=max_hot).where(
-        F.col("name").isNotNull()
-    )
+    named = skew_split_join(
+        credits,
+        person_names(names),
+        "nconst",
+        max_hot=max_hot,
+        detect_on=principals.where(F.col("category").isin(*roles)).select("nconst"),
+    ).where(F.col("name").isNotNull())
     named = named.select("tconst", "is_director", "name").distinct()
     directors = named.where(F.col("is_director")).select("tconst", F.col("name").alias("director"))
     cast = named.where(~F.col("is_director")).select("tconst", F.col("name").alias("actor"))

@@ -37,14 +37,17 @@ def skew_split_join(
     how: str = "inner",
     *,
     max_hot: int = 1000,
+    detect_on: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, key, how)`` with heavy keys of ``facts`` joined
     against a broadcast of their lookup rows. ``lookup`` must hold each key
     once (or a few times), so the broadcast holds at most ``max_hot`` keys'
-    rows. Exact: the two halves partition ``facts`` by key."""
+    rows. Exact for any set of heavy keys: the two halves partition ``facts``
+    by key. ``detect_on`` names a cheaper frame with the same key skew (for
+    example the raw scan that ``facts`` is filtered from) to count keys on."""
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
-    hot = hot_keys(facts, key, max_hot)
+    hot = hot_keys(detect_on if detect_on is not None else facts, key, max_hot)
     if not hot:
         return facts.join(lookup, key, how)
     key_type = dict(facts.dtypes)[key]

@@ -39,13 +39,15 @@ def prep_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -
     i = read_inputs(spark, folder)
 
     typed = spark.read.parquet(write_table(cat.movie_titles(i["basics"]), root, "stage_movie_titles"))
-    voted = cat.attach_ratings(typed, i["ratings"])
+    # Stored once, because the credits and alternative titles are each cut to
+    # the retained movies and the catalogue itself starts from them.
+    voted = spark.read.parquet(write_table(cat.attach_ratings(typed, i["ratings"]), root, "stage_retained_movies"))
     clean = spark.read.parquet(
         write_table(cat.attach_people_and_locales(voted, i["principals"], i["names"], i["akas"]), root, "movies_clean")
     )
     year = spark.read.parquet(write_table(periods.agg_year_genre(clean), root, "agg_year_genre"))
     decade = spark.read.parquet(write_table(periods.agg_decade_genre(clean), root, "agg_decade_genre"))
-    titles = clean.select("tconst").distinct()
+    titles = voted.select("tconst")
     edges = spark.read.parquet(
         write_table(co.collab_edges(titles, i["principals"], i["names"]), root, "collabs_edges")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
 from filmlake.plans.catalogue import output_root, read_inputs
-from filmlake.sources import export_csv, write_table
+from filmlake.sources import export_csv, read_table, write_table
 
 PAIR_EXPORT_NAMES = {"director": "Director", "actor": "Actor", "films": "Films together"}
 
@@ -26,6 +26,13 @@ def collab_edges(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return spark.read.parquet(write_table(edges_from_dumps(spark, folder), root, "collabs_edges"))
 
 
+def read_edges(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
+    """The written ``collabs_edges`` table: the three edge columns, null
+    endpoints dropped, repeated rows removed."""
+    edges = read_table(spark, output_root(spark, out_dir), "collabs_edges")
+    return edges.select("tconst", "director", "actor").dropna(subset=["director", "actor"]).distinct()
+
+
 def _pairs(spark: SparkSession, folder: str, min_films: int = 3) -> DataFrame:
     return co.pair_counts(edges_from_dumps(spark, folder), min_films)
 
