@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.catalogue import CAST_ROLES, DIRECTOR_ROLES, person_names
+from filmlake.operators.limits import MAX_BROADCAST_ROWS
 from filmlake.operators.overview import ranked
 from filmlake.operators.skew import skew_split_join
 from filmlake.sources.fs import shared_dir
@@ -92,8 +93,11 @@ def top_people(pairs: DataFrame, max_people: int = 150) -> DataFrame:
 
 def pairs_capped(pairs: DataFrame, max_people: int = 150) -> DataFrame:
     """Pairs whose director and actor both rank among the top people. The top
-    set has at most ``max_people`` rows, so it is broadcast."""
-    top = F.broadcast(top_people(pairs, max_people).select("name"))
+    set has at most ``max_people`` rows, so it is broadcast while that cap is
+    within the broadcast limit; a larger cap joins by shuffle."""
+    top = top_people(pairs, max_people).select("name")
+    if max_people <= MAX_BROADCAST_ROWS:
+        top = F.broadcast(top)
     return (
         pairs.join(top.withColumnRenamed("name", "director"), "director", "left_semi")
         .join(top.withColumnRenamed("name", "actor"), "actor", "left_semi")

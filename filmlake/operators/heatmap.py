@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.operators.limits import check_vocabulary
+
 GRAIN_COLUMNS = {"decade": "decade", "year": "year"}
 MEASURE_COLUMNS = {"count": "count", "avg_rating": "avg_rating"}
 FALLBACK_MEASURE = "value"
@@ -69,7 +71,8 @@ def _focused(source: HeatmapSource, focus: list[str] | tuple[str, ...] = ()) ->
 
 def _genres(t: DataFrame) -> list[str]:
     """Sorted distinct genres of an aggregated period table (a few dozen)."""
-    return [r[0] for r in t.select("genre").distinct().orderBy("genre").collect()]
+    genres = [r[0] for r in t.select("genre").distinct().orderBy("genre").collect()]
+    return check_vocabulary(genres, "genres")
 
 
 def _positional_pivot(source: HeatmapSource, t: DataFrame, genres: list[str]) -> DataFrame:

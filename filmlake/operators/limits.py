@@ -1,0 +1,20 @@
+"""Size limits for data that is broadcast to every executor or gathered on
+the driver. Each such side is bounded by a parameter (a people cap, a pool
+cap, a heavy-key cap) or by a small vocabulary; these limits check the bound
+before the plan relies on it."""
+
+from __future__ import annotations
+
+# Largest number of rows an operator broadcasts to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+# Largest number of distinct values (genres) gathered on the driver to name
+# pivot columns or feature positions.
+MAX_VOCABULARY = 10_000
+
+
+def check_vocabulary(values: list, what: str) -> list:
+    if len(values) > MAX_VOCABULARY:
+        raise ValueError(
+            f"{len(values)} distinct {what} exceed the {MAX_VOCABULARY} a pivot or feature vector may hold"
+        )
+    return values

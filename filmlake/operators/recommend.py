@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions import movie_label
+from filmlake.operators.limits import MAX_BROADCAST_ROWS, check_vocabulary
 from filmlake.operators.overview import LIGHT_COLUMNS, movies_light
 
 SIMILARITY_DIGITS = 9
@@ -76,7 +77,7 @@ def genre_vocabulary(pool: DataFrame) -> list[str]:
 
 def genre_feature_vectors(pool: DataFrame) -> DataFrame:
     """Per pool title: one 1.0/0.0 per vocabulary genre in order, then its rating."""
-    vocab = genre_vocabulary(pool)
+    vocab = check_vocabulary(genre_vocabulary(pool), "pool genres")
     g = genre_array()
     cells = [F.when(F.array_contains(g, F.lit(v)), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocab]
     return pool.select(
@@ -154,6 +155,11 @@ def knn_all_titles(pool: DataFrame, k: int = 10) -> DataFrame:
         F.concat_ws("|", F.array_join("g", ","), F.coalesce(F.col("r").cast("string"), F.lit("null"))),
     )
     sigs = members.groupBy("sig").agg(F.first("g").alias("g"), F.first("r").alias("r"))
+    n_sigs = sigs.count()
+    if n_sigs > MAX_BROADCAST_ROWS:
+        raise ValueError(
+            f"{n_sigs} pool signatures exceed the broadcast limit; cap the pool with pool_max"
+        )
     firsts = members.withColumn(
         "pos", F.row_number().over(Window.partitionBy("sig").orderBy("tconst"))
     ).where(F.col("pos") <= k + 1)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.limits import MAX_BROADCAST_ROWS
+
 
 def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
     """Keys holding more than ``1 / max_hot`` of ``df``'s rows (never more
@@ -47,6 +49,8 @@ def skew_split_join(
     example the raw scan that ``facts`` is filtered from) to count keys on."""
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
+    if max_hot > MAX_BROADCAST_ROWS:
+        raise ValueError(f"max_hot={max_hot} exceeds the broadcast limit of {MAX_BROADCAST_ROWS} keys")
     hot = hot_keys(detect_on if detect_on is not None else facts, key, max_hot)
     if not hot:
         return facts.join(lookup, key, how)
