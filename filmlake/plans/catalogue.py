@@ -10,10 +10,9 @@ committed table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmlake.operators import catalogue as cat
-from filmlake.operators import periods
+from filmlake.operators import people, periods
 from filmlake.sources import dump_exists, read_dump, shared_dir, write_table
 
 
@@ -113,5 +112,13 @@ def distinct_titles_per_genre_approx(spark: SparkSession, folder: str) -> DataFr
     return periods.distinct_titles_per_genre_approx(catalogue(spark, folder))
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
+def director_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, mean rating, votes and best title of every director."""
+    i = read_inputs(spark, folder)
+    movies = cat.build_movies_clean(i["basics"], i["ratings"], i["principals"], i["names"], i["akas"])
+    return people.director_stats(movies, i["principals"], i["names"])
+
+
+def genre_year_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of the titles released in a year."""
+    return people.genre_year_share(catalogue(spark, folder))

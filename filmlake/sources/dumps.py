@@ -171,6 +171,12 @@ def read_dump(
         raw = spark.read.parquet(path)
     else:
         raw = read_tsv(spark, path)
+        if path.endswith(".gz"):
+            # Gzip cannot be split: a dump of few compressed files arrives in
+            # few partitions, so spread its rows before the wide work starts.
+            parallelism = spark.sparkContext.defaultParallelism
+            if raw.rdd.getNumPartitions() < parallelism:
+                raw = raw.repartition(parallelism)
     missing = [c for c in wanted if c not in raw.columns]
     if missing:
         raise ValueError(f"dump {name!r} at {path} lacks columns {missing}")
