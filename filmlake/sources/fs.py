@@ -28,13 +28,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder recursively. Callers pass only folders they created."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint directory.
 

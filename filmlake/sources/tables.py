@@ -5,8 +5,9 @@ Spark's output committer drops a ``_SUCCESS`` marker only when the whole job has
 committed, and readers pick the newest version that carries it. A write that
 stops halfway therefore stays invisible, and a rerun simply adds a newer
 version: replacing a table is one marker appearing, with no rename or delete on
-the read path. Versions superseded within the same process are removed by the
-process that wrote them.
+the read path. Superseded versions are left in place: a DataFrame obtained
+earlier may still be reading one, so removing old versions is left to the
+table's owner once no reader needs them.
 """
 
 from __future__ import annotations
@@ -16,9 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.sources.fs import delete_path, list_dirs, path_exists
-
-_WRITTEN_HERE: set[str] = set()
+from filmlake.sources.fs import list_dirs, path_exists
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
@@ -45,18 +44,12 @@ def write_table(
     partition_by: list[str] | None = None,
 ) -> str:
     """Write ``df`` as the new version of table ``name`` and return its folder."""
-    spark = df.sparkSession
     table_dir = table_path(root, name)
-    previous = current_version(spark, root, name)
     version = f"{table_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _WRITTEN_HERE.add(version)
-    if previous is not None and previous in _WRITTEN_HERE:
-        delete_path(spark, previous)
-        _WRITTEN_HERE.discard(previous)
     return version
 
 
