@@ -18,6 +18,8 @@ from filmlake.streaming import ratings_feed as rf
 
 LATEST_SCHEMA = "tconst string, snapshot_ts timestamp, averageRating double, numVotes bigint"
 DAILY_SCHEMA = "day date, snapshots bigint, titles bigint"
+# Batches between snapshots of a stream's keyed table.
+SNAPSHOT_EVERY = 20
 
 
 def stream_dir(spark: SparkSession, folder: str, job: str, out_dir: str | None = None) -> str:
@@ -40,7 +42,15 @@ def ratings_latest_stream(
     """Stream the feed into the latest-rating table and return that table."""
     base = stream_dir(spark, folder, "ratings_latest", out_dir)
     feed = rf.read_feed_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    _run(rf.upsert_stream(rf.latest_ratings(feed), f"{base}/table", f"{base}/checkpoint"))
+    _run(
+        rf.upsert_stream(
+            rf.latest_ratings(feed),
+            f"{base}/table",
+            f"{base}/checkpoint",
+            keys=["tconst"],
+            snapshot_every=SNAPSHOT_EVERY,
+        )
+    )
     return _read(spark, f"{base}/table", ["tconst"], LATEST_SCHEMA)
 
 
@@ -53,7 +63,15 @@ def snapshot_daily_counts_stream(
     """Stream the feed into per-day counts and return the counts table."""
     base = stream_dir(spark, folder, "snapshot_daily_counts", out_dir)
     feed = rf.read_feed_stream(spark, folder)
-    _run(rf.upsert_stream(rf.daily_counts(feed, state_horizon), f"{base}/table", f"{base}/checkpoint"))
+    _run(
+        rf.upsert_stream(
+            rf.daily_counts(feed, state_horizon),
+            f"{base}/table",
+            f"{base}/checkpoint",
+            keys=["day"],
+            snapshot_every=SNAPSHOT_EVERY,
+        )
+    )
     return _read(spark, f"{base}/table", ["day"], DAILY_SCHEMA)
 
 

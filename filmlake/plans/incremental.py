@@ -84,8 +84,15 @@ def published_agg(state: DataFrame) -> DataFrame:
 class IncrementalCatalogue:
     """State and batch logic of the incremental catalogue for one dump folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        out_dir: str | None = None,
+        snapshot_every: int = 20,
+    ):
         self.spark = spark
+        self.snapshot_every = snapshot_every
         self.folder = folder
         self.dir = stream_dir(spark, folder, "catalogue_incremental", out_dir)
         self.base = f"{self.dir}/base"
@@ -113,17 +120,11 @@ class IncrementalCatalogue:
 
     def _over_base(self, base: DataFrame, log: str, keys: list[str], schema: str, before: int | None) -> DataFrame:
         """Base rows whose key the log never touched, plus the log's current rows."""
-        ids = [b for b in keyed_log.batch_ids(self.spark, log) if before is None or b < before]
-        if not ids:
+        newest = keyed_log.newest_rows(self.spark, log, keys, schema, before=before)
+        if newest is None:
             return base
-        touched = (
-            self.spark.read.option("basePath", log)
-            .parquet(*[f"{log}/{keyed_log.BATCH_COLUMN}={b}" for b in ids])
-            .select(*keys)
-            .distinct()
-        )
-        current = keyed_log.read_current(self.spark, log, keys, schema, before=before)
-        return base.join(touched, keys, "left_anti").unionByName(current.select(*base.columns))
+        current = newest.where(~F.col(keyed_log.DELETED_COLUMN)).select(*base.columns)
+        return base.join(newest.select(*keys).distinct(), keys, "left_anti").unionByName(current)
 
     def catalogue(self, before: int | None = None) -> DataFrame:
         return self._over_base(
@@ -192,6 +193,9 @@ class IncrementalCatalogue:
                 batch_id,
                 deleted=updated.where(F.col("count") <= 0).select(*AGG_KEYS),
             )
+            if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+                keyed_log.snapshot(spark, self.catalogue_log, ["tconst"], batch_id, CATALOGUE_SCHEMA)
+                keyed_log.snapshot(spark, self.agg_log, AGG_KEYS, batch_id, AGG_STATE_SCHEMA)
             updated.unpersist()
             new_rows.unpersist()
             old_rows.unpersist()

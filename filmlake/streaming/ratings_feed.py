@@ -116,15 +116,21 @@ def upsert_stream(
     *,
     available_now: bool = True,
     on_batch=None,
+    keys: list[str] | None = None,
+    snapshot_every: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode, upserting each batch's
     changed keys into the keyed log at ``table_path``. ``on_batch(df, id)``
-    runs after the batch is written, within the same exactly-once batch."""
+    runs after the batch is written, within the same exactly-once batch.
+    With ``keys`` and ``snapshot_every`` the log is snapshotted every so many
+    batches, which keeps reads of a long-running table bounded."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed_log.write_batch(batch, table_path, batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id)
+        if keys and snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            keyed_log.snapshot(batch.sparkSession, table_path, keys, batch_id)
 
     writer = (
         result.writeStream.outputMode("update")

@@ -35,9 +35,10 @@ def split_feed(src_folder: str, dst: str, parts: int, seed: int, with_tables: bo
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_latest_independent_of_order_and_batches(spark, sf0001, scratch_dir, seed):
+def test_latest_independent_of_order_and_batches(spark, sf0001, scratch_dir, seed, monkeypatch):
     folder = f"{scratch_dir}/feed"
     split_feed(sf0001, folder, parts=4, seed=seed)
+    monkeypatch.setattr(feed, "SNAPSHOT_EVERY", 2)
     out = feed.ratings_latest_stream(spark, folder, out_dir=f"{scratch_dir}/out", max_files_per_trigger=1)
     compare_with_sql(out, duck_for(sf0001), reference_sql("ratings_latest_stream"), scratch_dir)
 
@@ -89,3 +90,18 @@ def test_replayed_batch_is_idempotent(spark, sf0001, scratch_dir):
     job.apply_batch(latest, last)
     after = sorted(map(tuple, job.catalogue().collect()), key=repr)
     assert before == after
+
+
+def test_snapshots_do_not_change_what_readers_see(spark, sf0001, scratch_dir):
+    folder = f"{scratch_dir}/feed"
+    split_feed(sf0001, folder, parts=4, seed=11)
+    job = incremental.IncrementalCatalogue(spark, folder, f"{scratch_dir}/out", snapshot_every=2)
+    job.run(max_files_per_trigger=1)
+    from filmlake.sources import keyed_log
+
+    assert keyed_log.snapshot_ids(spark, job.catalogue_log)
+    con = duck_for(sf0001)
+    compare_with_sql(job.catalogue(), con, reference_sql("movies_clean_incremental"), scratch_dir)
+    compare_with_sql(
+        incremental.published_agg(job.agg_state()), con, reference_sql("agg_year_genre_incremental"), scratch_dir
+    )
