@@ -11,9 +11,9 @@ is materialised to score a pair.
 
 The pool is capped at ``pool_max`` rows, so its size is bounded whatever the
 catalogue holds: the single-seed search reads the seed as literals, and the
-every-title search scores distinct (genre set, rating) signatures against a
-broadcast copy of the signature table, a workload bounded by ``pool_max``
-squared and independent of the catalogue's size.
+every-title search works on distinct (genre set, rating) signatures, pairs
+only signatures that share a genre, and reaches the others through their
+position in one shared ranking.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions import movie_label
-from filmlake.operators.limits import MAX_BROADCAST_ROWS, check_vocabulary
+from filmlake.operators.limits import check_vocabulary
+from filmlake.sources.fs import shared_dir
 from filmlake.operators.overview import LIGHT_COLUMNS, movies_light
 
 SIMILARITY_DIGITS = 9
@@ -136,15 +137,21 @@ def recommend_similar(pool: DataFrame, seed: str | None = None, top_k: int = 10)
 
 
 def knn_all_titles(pool: DataFrame, k: int = 10) -> DataFrame:
-    """For every pool title its ``k`` nearest other pool titles.
-
-    Titles with the same genre set and rating (their signature, kept as exact
-    text) score identically against any
-    other title, so scoring runs on distinct signatures: each signature keeps
-    only its ``k + 1`` smallest ids as candidates (``k`` plus room for the seed
-    itself), a seed signature's ``k + 1`` best candidates are found once, and
-    each seed title then drops itself and keeps ``k``. Exact, and ranked by
-    similarity rounded to 9 places, then id.
+    """For every pool title its ``k`` nearest other pool titles, exactly,
+    ranked by similarity rounded to 9 places, then id.
+
+    No pair of signatures is formed blindly. Titles with the same genre set
+    and rating (a signature) score alike, so each signature is a seed once and
+    keeps ``k + 1`` candidates (room for the seed title itself); then every
+    seed title drops itself and keeps ``k``. A seed's candidates come from two
+    places:
+
+    * partners sharing a genre, found by an equi-join on genre tokens;
+    * partners sharing none: their cosine is ``a / |x_a|`` times
+      ``b / |x_b|``, so they rank by the partner's own factor alone. Titles are
+      numbered once in that order; the seed's blocked positions (partners that
+      share a genre) are skipped with array functions, and the first ``k + 1``
+      free positions are joined back by position.
     """
     members = pool.select(
         "tconst",
@@ -155,32 +162,109 @@ def knn_all_titles(pool: DataFrame, k: int = 10) -> DataFrame:
         F.concat_ws("|", F.array_join("g", ","), F.coalesce(F.col("r").cast("string"), F.lit("null"))),
     )
     sigs = members.groupBy("sig").agg(F.first("g").alias("g"), F.first("r").alias("r"))
-    n_sigs = sigs.count()
-    if n_sigs > MAX_BROADCAST_ROWS:
-        raise ValueError(
-            f"{n_sigs} pool signatures exceed the broadcast limit; cap the pool with pool_max"
-        )
+    seeds = sigs.select(F.col("sig").alias("ssig"), F.col("g").alias("sg"), F.col("r").alias("sr"))
+    order = (F.round("similarity", SIMILARITY_DIGITS).desc_nulls_last(), F.col("tconst"))
+
+    # Partners sharing at least one genre.
+    tokens = sigs.select("sig", F.explode("g").alias("token"))
+    # Read by three branches below, so stored once in the shared checkpoint
+    # folder rather than recomputed.
+    shared_dir(pool.sparkSession)
+    sharing = (
+        tokens.select(F.col("sig").alias("ssig"), "token")
+        .join(tokens.select(F.col("sig").alias("psig"), "token"), "token")
+        .select("ssig", "psig")
+        .distinct()
+        .checkpoint()
+    )
     firsts = members.withColumn(
         "pos", F.row_number().over(Window.partitionBy("sig").orderBy("tconst"))
     ).where(F.col("pos") <= k + 1)
-    partner = F.broadcast(
-        sigs.select(F.col("sig").alias("psig"), F.col("g").alias("pg"), F.col("r").alias("pr"))
+    # Score signature pairs first; every member of a partner signature scores
+    # alike, so only the k + 1 best partner signatures (ties kept) can hold a
+    # seed's k + 1 best titles.
+    partner_attrs = sigs.select(F.col("sig").alias("psig"), F.col("g").alias("pg"), F.col("r").alias("pr"))
+    best_partner_sigs = (
+        sharing.join(seeds, "ssig")
+        .join(partner_attrs, "psig")
+        .withColumn("similarity", cosine(F.col("sg"), F.col("sr"), F.col("pg"), F.col("pr")))
+        .withColumn(
+            "place",
+            F.rank().over(
+                Window.partitionBy("ssig").orderBy(F.round("similarity", SIMILARITY_DIGITS).desc_nulls_last())
+            ),
+        )
+        .where(F.col("place") <= k + 1)
     )
-    sig_pairs = sigs.join(partner, how="cross").select(
-        F.col("sig").alias("ssig"),
-        "psig",
-        cosine(F.col("g"), F.col("r"), F.col("pg"), F.col("pr")).alias("similarity"),
+    shared_candidates = best_partner_sigs.join(
+        firsts.select(F.col("sig").alias("psig"), "tconst"), "psig"
+    ).select("ssig", "tconst", "similarity")
+
+    # Partners sharing no genre, in the order of their own factor. A seed needs
+    # them only when its sharing candidates could be beaten: fewer than k + 1
+    # of them, or the best possible genre-free score (the seed's factor times
+    # the largest partner factor) reaching its (k + 1)-th sharing score.
+    factor = F.try_divide(F.col("r"), F.sqrt(F.size("g") + F.col("r") * F.col("r")))
+    ranked_members = (
+        members.withColumn("v", factor)
+        .withColumn(
+            "pos",
+            F.row_number().over(Window.orderBy(F.round("v", 12).desc_nulls_last(), F.col("tconst"))),
+        )
+        .checkpoint()
     )
-    order = (F.round("similarity", SIMILARITY_DIGITS).desc_nulls_last(), F.col("tconst"))
+    best_factor = ranked_members.agg(F.max("v")).first()[0] or 0.0
+    shared_top = (
+        shared_candidates.withColumn("pos", F.row_number().over(Window.partitionBy("ssig").orderBy(*order)))
+        .where(F.col("pos") <= k + 1)
+        .groupBy("ssig")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.round("similarity", SIMILARITY_DIGITS)).alias("kth"))
+    )
+    seed_factor = F.try_divide(F.col("sr"), F.sqrt(F.size("sg") + F.col("sr") * F.col("sr")))
+    needy = (
+        seeds.join(shared_top, "ssig", "left")
+        .where(
+            F.col("n").isNull()
+            | (F.col("n") < F.lit(k + 1))
+            | (F.round(seed_factor * F.lit(best_factor), SIMILARITY_DIGITS) >= F.col("kth"))
+        )
+        .select("ssig", "sg", "sr")
+    )
+    n_members = F.lit(pool.count())
+    blocked = (
+        sharing.join(needy.select("ssig"), "ssig", "left_semi")
+        .join(ranked_members.select(F.col("sig").alias("psig"), "pos"), "psig")
+        .groupBy("ssig")
+        .agg(F.array_sort(F.collect_list("pos")).alias("blocked"))
+    )
+    free = needy.join(blocked, "ssig", "left").withColumn(
+        "blocked", F.coalesce(F.col("blocked"), F.array().cast("array<int>"))
+    )
+    last = F.least(
+        F.aggregate(
+            "blocked",
+            F.lit(k + 1),
+            lambda acc, b: acc + F.when(b <= acc, F.lit(1)).otherwise(F.lit(0)),
+        ),
+        n_members,
+    )
+    free_positions = F.array_except(F.sequence(F.lit(1), last), F.col("blocked"))
+    disjoint_candidates = (
+        free.where(last >= F.lit(1))
+        .select("ssig", "sg", "sr", F.explode(free_positions).alias("pos"))
+        .join(ranked_members.select("pos", "tconst", "g", "r"), "pos")
+        .select("ssig", "tconst", cosine(F.col("sg"), F.col("sr"), F.col("g"), F.col("r")).alias("similarity"))
+    )
+
     candidates = (
-        sig_pairs.join(firsts.select(F.col("sig").alias("psig"), "tconst"), "psig")
+        shared_candidates.unionByName(disjoint_candidates)
         .withColumn("pos", F.row_number().over(Window.partitionBy("ssig").orderBy(*order)))
         .where(F.col("pos") <= k + 1)
         .select("ssig", "tconst", "similarity")
     )
-    seeds = members.select(F.col("tconst").alias("seed"), F.col("sig").alias("ssig"))
+    seed_titles = members.select(F.col("tconst").alias("seed"), F.col("sig").alias("ssig"))
     return (
-        seeds.join(candidates, "ssig")
+        seed_titles.join(candidates, "ssig")
         .where(F.col("tconst") != F.col("seed"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("seed").orderBy(*order)).cast("int"))
         .where(F.col("rank") <= k)
