@@ -1,0 +1,51 @@
+"""The heavy-key split join returns exactly what the plain join returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from filmlake.operators.skew import hot_keys, skew_split_join
+
+
+@pytest.fixture(scope="module")
+def facts(spark):
+    # One key holds a third of the rows; a few keys are null or missing from
+    # the lookup; the rest spread evenly.
+    rows = [("hot", i) for i in range(3000)]
+    rows += [(f"k{i % 500}", i) for i in range(6000)]
+    rows += [(None, i) for i in range(50)] + [("absent", i) for i in range(20)]
+    return spark.createDataFrame(rows, "key string, v int")
+
+
+@pytest.fixture(scope="module")
+def lookup(spark):
+    rows = [("hot", "H")] + [(f"k{i}", f"name{i}") for i in range(500)] + [("unused", "U")]
+    return spark.createDataFrame(rows, "key string, name string")
+
+
+def sorted_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_join_equals_plain_join(facts, lookup, how):
+    split = skew_split_join(facts, lookup, "key", how, max_hot=100)
+    plain = facts.join(lookup, "key", how)
+    assert sorted_rows(split.select("key", "v", "name")) == sorted_rows(plain.select("key", "v", "name"))
+
+
+def test_hot_keys_are_bounded_and_found(facts):
+    assert hot_keys(facts, "key", max_hot=10) == ["hot"]
+    keys = hot_keys(facts, "key", max_hot=1000)
+    assert "hot" in keys and None not in keys and len(keys) <= 1000
+
+
+def test_detection_on_a_cheaper_frame(facts, lookup):
+    split = skew_split_join(facts.where("v % 2 = 0"), lookup, "key", detect_on=facts, max_hot=10)
+    plain = facts.where("v % 2 = 0").join(lookup, "key")
+    assert sorted_rows(split.select("key", "v", "name")) == sorted_rows(plain.select("key", "v", "name"))
+
+
+def test_broadcast_cap_is_checked(facts, lookup):
+    with pytest.raises(ValueError):
+        skew_split_join(facts, lookup, "key", max_hot=10_000_000)
