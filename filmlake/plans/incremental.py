@@ -81,6 +81,12 @@ def published_agg(state: DataFrame) -> DataFrame:
     ).orderBy("year", "genre")
 
 
+def _by_title(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by title id, so every Parquet row
+    group covers a narrow id range and an id filter can skip most of them."""
+    return df.repartitionByRange("tconst").sortWithinPartitions("tconst")
+
+
 class IncrementalCatalogue:
     """State and batch logic of the incremental catalogue for one dump folder."""
 
@@ -90,9 +96,11 @@ class IncrementalCatalogue:
         folder: str,
         out_dir: str | None = None,
         snapshot_every: int = 20,
+        literal_ids: int = 10_000,
     ):
         self.spark = spark
         self.snapshot_every = snapshot_every
+        self.literal_ids = literal_ids
         self.folder = folder
         self.dir = stream_dir(spark, folder, "catalogue_incremental", out_dir)
         self.base = f"{self.dir}/base"
@@ -110,11 +118,20 @@ class IncrementalCatalogue:
         i = read_inputs(self.spark, self.folder)
         movies = cat.movie_titles(i["basics"])
         attrs = cat.attach_attributes(movies, i["principals"], i["names"], i["akas"])
-        attrs = self.spark.read.parquet(write_table(attrs, self.base, "title_attrs"))
+        attrs = self.spark.read.parquet(write_table(_by_title(attrs), self.base, "title_attrs"))
         clean = cat.finish_catalogue(cat.attach_ratings(attrs, i["ratings"]))
-        clean = self.spark.read.parquet(write_table(clean, self.base, "movies_clean"))
+        clean = self.spark.read.parquet(write_table(_by_title(clean), self.base, "movies_clean"))
         write_table(agg_state_of(clean), self.base, "agg_state")
 
+    def _restrict(self, df: DataFrame, touched: DataFrame, n_touched: int) -> DataFrame:
+        """Rows of ``df`` for the touched titles. A small batch filters by its
+        literal ids, which the Parquet reader checks against each row group's
+        id range (base tables are stored sorted by id); a large one semi-joins."""
+        if n_touched <= self.literal_ids:
+            ids = [r[0] for r in touched.select("tconst").collect()]
+            return df.where(F.col("tconst").isin(ids))
+        return df.join(touched.select("tconst"), "tconst", "left_semi")
+
     def _base(self, name: str) -> DataFrame:
         return self.spark.read.parquet(current_version(self.spark, self.base, name))
 
@@ -153,9 +170,13 @@ class IncrementalCatalogue:
                 .where(F.col("rated"))
                 .drop("rated")
             )
-            attrs = self._base("title_attrs").join(touched.select("tconst"), "tconst", "left_semi")
+            n_touched = touched.count()
+            attrs = self._restrict(self._base("title_attrs"), touched, n_touched)
             new_rows = cat.finish_catalogue(cat.attach_ratings(attrs, merged))
-            old_rows = self.catalogue(before=batch_id).join(touched.select("tconst"), "tconst", "left_semi")
+            # Only the columns the group delta and the removals need.
+            old_rows = self._restrict(self.catalogue(before=batch_id), touched, n_touched).select(
+                "tconst", "startYear", "genre", "averageRating", "numVotes"
+            )
             new_rows = new_rows.persist()
             old_rows = old_rows.persist()
             gone = old_rows.select("tconst").distinct().join(new_rows.select("tconst"), "tconst", "left_anti")

@@ -62,10 +62,11 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf0001, scratch_dir
     compare_with_sql(again, duck_for(sf0001), reference_sql("snapshot_daily_counts_stream"), scratch_dir)
 
 
-def test_incremental_catalogue_over_several_batches(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("literal_ids", [10_000, 0])
+def test_incremental_catalogue_over_several_batches(spark, sf0001, scratch_dir, literal_ids):
     folder = f"{scratch_dir}/feed"
     split_feed(sf0001, folder, parts=3, seed=5)
-    job = incremental.IncrementalCatalogue(spark, folder, f"{scratch_dir}/out")
+    job = incremental.IncrementalCatalogue(spark, folder, f"{scratch_dir}/out", literal_ids=literal_ids)
     job.run(max_files_per_trigger=1)
     con = duck_for(sf0001)
     compare_with_sql(job.catalogue(), con, reference_sql("movies_clean_incremental"), scratch_dir)
