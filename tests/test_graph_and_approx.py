@@ -3,11 +3,10 @@ approximate figures against exact ones."""
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from conftest import compare_with_sql, duck_for
 from filmlake.operators import collaboration as co
 from filmlake.operators import overview as ov
 from filmlake.operators import periods
@@ -101,3 +100,10 @@ def test_approximate_neighbours_are_real_neighbours(spark, sf0001):
     assert joined.where(F.abs(F.col("similarity") - F.col("exact")) > 1e-9).count() == 0
     overlap = approx.join(exact, ["seed", "tconst"]).count()
     assert overlap >= 0.5 * exact.count()
+
+
+@pytest.mark.parametrize("chunk", [7, 100_000])
+def test_split_pair_expansion_gives_the_same_pairs(spark, sf0001, scratch_dir, chunk):
+    base = sim.rec_base(catalogue(spark, sf0001))
+    got = sim.cosine_similarity_space(base, chunk=chunk)
+    compare_with_sql(got, duck_for(sf0001), reference_sql("cosine_similarity_space"), scratch_dir)
