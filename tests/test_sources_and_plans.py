@@ -14,7 +14,7 @@ from filmlake.operators import filters as flt
 from filmlake.operators import overview as ov
 from filmlake.operators import periods
 from filmlake.operators.heatmap import HeatmapSourceError, select_source
-from filmlake.plans import collaboration, overview
+from filmlake.plans import collaboration, overview, recommend
 from filmlake.plans.catalogue import catalogue, movies_clean
 from filmlake.sources import (
     DumpNotFoundError,
@@ -105,6 +105,7 @@ def test_no_python_evaluation_or_cartesian_products(spark, sf0001):
         overview.overview_kpis(spark, sf0001),
         collaboration.collab_pairs_capped(spark, sf0001),
         periods.agg_decade_genre(catalogue(spark, sf0001)),
+        recommend.knn_all_titles(spark, sf0001),
     ]
     for df in frames:
         plan = plan_text(df)
@@ -146,3 +147,22 @@ def test_heatmap_source_errors(spark):
         select_source(None, table.drop("value"), "decade", "count")
     with pytest.raises(HeatmapSourceError):
         select_source(table, None, "year", "count")
+
+
+def test_exact_locale_codes(spark):
+    df = spark.createDataFrame(
+        [("a", "US,XAS"), ("b", "AS"), ("c", None), ("d", "GB")], "tconst string, regions string"
+    )
+    assert sorted(r[0] for r in df.where(flt.packed_contains_any("regions", ["AS"])).collect()) == ["a", "b"]
+    assert sorted(r[0] for r in df.where(flt.packed_overlaps("regions", ["AS"])).collect()) == ["b"]
+    movies = df.withColumn("startYear", F.lit(2000)).withColumn("numVotes", F.lit(5))
+    exact = flt.FilterSpec(regions=("AS",), exact_locales=True)
+    assert [r["tconst"] for r in exact.apply(movies).collect()] == ["b"]
+
+
+def test_command_line_build(spark, sf0001, scratch_dir, capsys):
+    from filmlake.__main__ import main
+
+    main(["build", sf0001, scratch_dir])
+    out = capsys.readouterr().out
+    assert "movies_clean" in out and "year_filter" in out
