@@ -2,11 +2,10 @@
 
 A sort-merge join sends every row of one key to one task. When one person
 holds a third of all credits, that task does a third of the work. These helpers
-find such heavy keys with a cheap aggregation (partial counts per task, so the
-count itself is balanced), join their rows against a broadcast copy of the
-matching lookup rows, and shuffle-join only the remaining, balanced keys. The
-number of heavy keys is bounded by construction: at most ``max_hot`` keys can
-each hold more than ``1 / max_hot`` of the rows.
+find such heavy keys on a bounded sample, join their rows against a broadcast
+copy of the matching lookup rows, and shuffle-join only the remaining,
+balanced keys. The number of heavy keys is capped at ``max_hot``, which the
+broadcast limit checks.
 """
 
 from __future__ import annotations
@@ -17,19 +16,32 @@ from pyspark.sql import functions as F
 from filmlake.operators.limits import MAX_BROADCAST_ROWS
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
-    """Keys holding more than ``1 / max_hot`` of ``df``'s rows (never more
-    than ``max_hot`` of them). Null keys are ignored."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.persist()
-    try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        if total == 0:
-            return []
-        rows = counts.where(F.col("n") * F.lit(max_hot) > F.lit(total)).select(key).collect()
-        return [r[0] for r in rows]
-    finally:
-        counts.unpersist()
+def hot_keys(df: DataFrame, key: str, max_hot: int = 1000, sample_rows: int = 1_000_000) -> list:
+    """Keys holding roughly more than ``1 / max_hot`` of ``df``'s rows, at
+    most ``max_hot`` of them, heaviest first. Null keys are ignored.
+
+    Keys are counted on a uniform sample of about ``sample_rows`` rows (all
+    rows when there are fewer), so detection costs one count and a small
+    aggregation instead of a shuffle of every distinct key. A key at the
+    threshold is expected about ``sample_rows / max_hot`` times in the sample,
+    and keys seen more than half that often are kept. The split join is exact
+    for any set of keys, so a borderline miss only costs balance.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(key)
+    total = rows.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    sample = rows if fraction >= 1.0 else rows.sample(withReplacement=False, fraction=fraction, seed=17)
+    expected_at_threshold = fraction * total / max_hot
+    heavy = (
+        sample.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > F.lit(expected_at_threshold / 2))
+        .orderBy(F.col("n").desc(), F.col(key))
+        .limit(max_hot)
+    )
+    return [r[0] for r in heavy.collect()]
 
 
 def skew_split_join(

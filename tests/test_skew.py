@@ -49,3 +49,9 @@ def test_detection_on_a_cheaper_frame(facts, lookup):
 def test_broadcast_cap_is_checked(facts, lookup):
     with pytest.raises(ValueError):
         skew_split_join(facts, lookup, "key", max_hot=10_000_000)
+
+
+def test_sampled_detection_finds_the_heavy_key(facts, lookup):
+    assert hot_keys(facts, "key", max_hot=10, sample_rows=500) == ["hot"]
+    split = skew_split_join(facts, lookup, "key", max_hot=1000)
+    assert split.count() == facts.join(lookup, "key").count()
