@@ -106,3 +106,9 @@ def test_snapshots_do_not_change_what_readers_see(spark, sf0001, scratch_dir):
     compare_with_sql(
         incremental.published_agg(job.agg_state()), con, reference_sql("agg_year_genre_incremental"), scratch_dir
     )
+
+
+def test_daily_counts_with_bounded_state(spark, sf0001, scratch_dir):
+    # A horizon longer than the feed's whole span drops nothing.
+    counts = feed.snapshot_daily_counts_stream(spark, sf0001, out_dir=f"{scratch_dir}/out", state_horizon="400 days")
+    compare_with_sql(counts, duck_for(sf0001), reference_sql("snapshot_daily_counts_stream"), scratch_dir)
