@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake.plans.catalogue import output_root
 from filmlake.sources import keyed_log, read_dump
@@ -87,8 +88,36 @@ def rating_history_clean(spark: SparkSession, folder: str) -> DataFrame:
     return rf.rating_history_clean(read_dump(spark, folder, "rating_snapshots"))
 
 
-def ratings_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """title_ratings with the feed's latest ratings merged in."""
-    ratings = read_dump(spark, folder, "title_ratings", ["tconst", "averageRating", "numVotes"])
+RATINGS_SCHEMA = "tconst string, averageRating double, numVotes bigint"
+
+
+def ratings_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The ratings table: the ratings dump with every merged update applied."""
+    base = read_dump(spark, folder, "title_ratings", ["tconst", "averageRating", "numVotes"])
+    path = f"{stream_dir(spark, folder, 'ratings_table', out_dir)}/updates"
+    updates = keyed_log.newest_rows(spark, path, ["tconst"], RATINGS_SCHEMA)
+    if updates is None:
+        return base
+    current = updates.where(~F.col(keyed_log.DELETED_COLUMN)).select(*base.columns)
+    return base.join(updates.select("tconst"), "tconst", "left_anti").unionByName(current)
+
+
+def ratings_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed's latest complete ratings into the ratings table in
+    place and return the table.
+
+    Only rows whose values differ from the table are written, as one batch
+    of the table's keyed log (update or insert by title), so merging the same
+    feed again writes nothing and leaves the table unchanged."""
+    path = f"{stream_dir(spark, folder, 'ratings_table', out_dir)}/updates"
+    current = ratings_table(spark, folder, out_dir)
     latest = rf.latest_ratings(read_dump(spark, folder, "rating_snapshots"))
-    return rf.ratings_merge(ratings, latest)
+    merged = rf.ratings_merge(current, latest)
+    changed = merged.join(current, ["tconst", "averageRating", "numVotes"], "left_anti").persist()
+    try:
+        if not changed.isEmpty():
+            ids = keyed_log.batch_ids(spark, path)
+            keyed_log.write_batch(changed, path, (ids[-1] + 1) if ids else 0)
+    finally:
+        changed.unpersist()
+    return ratings_table(spark, folder, out_dir)

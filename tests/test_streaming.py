@@ -112,3 +112,16 @@ def test_daily_counts_with_bounded_state(spark, sf0001, scratch_dir):
     # A horizon longer than the feed's whole span drops nothing.
     counts = feed.snapshot_daily_counts_stream(spark, sf0001, out_dir=f"{scratch_dir}/out", state_horizon="400 days")
     compare_with_sql(counts, duck_for(sf0001), reference_sql("snapshot_daily_counts_stream"), scratch_dir)
+
+
+def test_ratings_merge_in_place_is_idempotent(spark, sf0001, scratch_dir):
+    from filmlake.sources import keyed_log
+
+    out = f"{scratch_dir}/out"
+    first = feed.ratings_merge(spark, sf0001, out_dir=out)
+    compare_with_sql(first, duck_for(sf0001), reference_sql("ratings_merge"), scratch_dir)
+    path = f"{feed.stream_dir(spark, sf0001, 'ratings_table', out)}/updates"
+    assert keyed_log.batch_ids(spark, path) == [0]
+    again = feed.ratings_merge(spark, sf0001, out_dir=out)
+    assert keyed_log.batch_ids(spark, path) == [0]
+    compare_with_sql(again, duck_for(sf0001), reference_sql("ratings_merge"), scratch_dir)
