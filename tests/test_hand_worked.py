@@ -262,3 +262,11 @@ def test_weighted_similarity(mc):
     assert pairs[("t04", "t04")] == pytest.approx(0.5)
     for (a, b), v in pairs.items():
         assert pairs[(b, a)] == pytest.approx(v)
+
+
+def test_build_without_akas(spark, scratch_dir):
+    folder = write_dumps(f"{scratch_dir}/no-akas", with_akas=False)
+    audit = {r["stage"]: (r["rows"], r["titles"]) for r in build.prep_refresh(spark, folder, f"{scratch_dir}/out").collect()}
+    assert audit["movies_clean"] == (9, 6) and audit["collab_edges"] == (6, 3)
+    table = build.derived_table(spark, "movies_clean", f"{scratch_dir}/out")
+    assert table.where(F.col("regions").isNotNull() | F.col("languages").isNotNull()).count() == 0
