@@ -13,14 +13,18 @@ task; the people cap is a top-k and the capped set is broadcast because
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.catalogue import CAST_ROLES, DIRECTOR_ROLES, person_names
+from filmlake.operators.components import component_labels
 from filmlake.operators.limits import MAX_BROADCAST_ROWS
 from filmlake.operators.overview import ranked
 from filmlake.operators.skew import skew_split_join
 from filmlake.sources.fs import shared_dir
+from filmlake.sources.tables import checkpoint_table
 
 
 def collab_edges(
@@ -152,70 +156,15 @@ def graph_size(edges: DataFrame) -> DataFrame:
     )
 
 
-def _symmetric(e: DataFrame) -> DataFrame:
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of ``u`` to the smallest of ``u``'s closed
-    neighbourhood."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = e.where(F.col("v") > F.col("u")).join(m, "u").select(
-        F.col("v").alias("u"), F.col("m").alias("v")
-    )
-    return _symmetric(out)
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    low = e.where(F.col("v") < F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("m"))
-    moved = low.join(m, "u").where(F.col("v") != F.col("m")).select(
-        F.col("v").alias("u"), F.col("m").alias("v")
-    )
-    own = m.select(F.col("u"), F.col("m").alias("v"))
-    return _symmetric(moved.unionByName(own))
-
-
-def connected_components(
-    links: DataFrame, src: str = "director", dst: str = "actor", max_rounds: int = 64
-) -> DataFrame:
+def connected_components(links: DataFrame, src: str = "director", dst: str = "actor") -> DataFrame:
     """Connected components of an undirected graph given as node-pair rows.
 
     Returns one row per node: ``component`` is the smallest node name reachable
     from it (itself included) and ``size`` the component's node count.
-
-    The rounds alternate large-star and small-star steps (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014), which converge in
-    O(log^2 n) rounds rather than in graph-diameter many, and each round's
-    edges are checkpointed to the shared checkpoint folder so lineage stays
-    short and a lost executor recomputes at most one round. The graph has
-    converged when it is a forest of stars centred on each component's
-    smallest node.
     """
-    spark = links.sparkSession
-    shared_dir(spark)
-    pairs = links.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
-        F.col(src).alias("u"), F.col(dst).alias("v")
-    )
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
-    e = _symmetric(pairs.where(F.col("u") != F.col("v"))).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        down = e.where(F.col("u") > F.col("v"))
-        centre_is_leaf = down.select(F.col("v").alias("x")).join(
-            down.select(F.col("u").alias("x")), "x", "left_semi"
-        )
-        several_centres = down.groupBy("u").count().where(F.col("count") > 1)
-        if centre_is_leaf.isEmpty() and several_centres.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    leaf_of = e.where(F.col("u") > F.col("v")).select(
-        F.col("u").alias("name"), F.col("v").alias("component")
-    )
-    labelled = nodes.join(leaf_of, "name", "left").select(
-        "name", F.coalesce(F.col("component"), F.col("name")).alias("component")
-    )
+    root = f"{shared_dir(links.sparkSession)}/components-{uuid.uuid4().hex}"
+    labelled = checkpoint_table(component_labels(links, src, dst), root, "labels")
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
-    return labelled.join(sizes, "component").select("name", "component", "size")
+    # Read back from a table, so that a component with most nodes can be split over tasks.
+    sizes = checkpoint_table(sizes, root, "sizes")
+    return labelled.join(sizes, "component").select(F.col("node").alias("name"), "component", "size")
