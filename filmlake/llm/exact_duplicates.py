@@ -8,9 +8,9 @@ equal texts.
 
 Scale: each text is shuffled once, and every later level holds only integers of
 the texts that are still longer than one block, half as many as the level
-before. Blocks are dealt out by ranges of (content, row), so a block that a
-third of all rows share is spread over many tasks; a short table of the blocks
-at the edges of tasks joins up what the ranges cut apart.
+before. Blocks are dealt out by ranges of (hash, row), so a block that a third
+of all rows share is spread over many tasks; a short table of the blocks at the
+edges of tasks joins up what the ranges cut apart.
 """
 
 from __future__ import annotations
@@ -29,29 +29,32 @@ BLOCK_BYTES = 64 * 1024
 
 
 def _name_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the runs of equal blocks in a sorted partition.
+    """Number the runs of equal blocks in a partition sorted by key and block.
 
-    ``edge`` repeats the block for the first run and, in an extra row without
-    ``row``, for the last, as these may go on in the neighbouring partitions."""
-    name, last, first = TaskContext.get().partitionId() << 40, None, True
-    schema = None
+    Runs with the partition's first or last key may go on in its neighbours.
+    ``edge`` repeats their block: for the first key in the rows, for the last in
+    extra rows without ``row``."""
+    name, block, key, first, schema = TaskContext.get().partitionId() << 40, None, None, None, None
+    tail: dict[int, bytes] = {}
     for batch in batches:
         names, edges = [], []
-        for block in batch.column("block").to_pylist():
-            if block != last:
-                name, last = name + 1, block
-                edges.append(block if first else None)
-                first = False
-            else:
-                edges.append(None)
+        for next_key, next_block in zip(batch.column("key").to_pylist(), batch.column("block").to_pylist(), strict=True):
+            new = next_block != block
+            if next_key != key:
+                first, key, tail = next_key if first is None else first, next_key, {}
+            if new:
+                name, block = name + 1, next_block
+                tail[name] = block
             names.append(name)
-        out = batch.drop_columns(["block"])
+            edges.append(block if new and key == first else None)
+        out = batch.drop_columns(["key", "block"])
         out = out.append_column("name", pa.array(names, pa.int64())).append_column("edge", pa.array(edges, pa.binary()))
         schema = out.schema
         yield out
-    if schema is not None:
-        closing = {"name": [name], "edge": [last]}
-        yield pa.RecordBatch.from_arrays([pa.array(closing.get(f.name, [None]), f.type) for f in schema], schema=schema)
+    if tail:
+        closing = {"name": list(tail), "edge": list(tail.values())}
+        columns = [pa.array(closing.get(f.name, [None] * len(tail)), f.type) for f in schema]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def name_blocks(blocks: DataFrame) -> DataFrame:
@@ -60,11 +63,9 @@ def name_blocks(blocks: DataFrame) -> DataFrame:
     kept = [StructField(f.name, f.dataType) for f in blocks.schema if f.name != "block"]
     schema = StructType([*kept, StructField("name", LongType()), StructField("edge", BinaryType())])
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["block", "row", "pos"]
-    named = staged(
-        blocks.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(_name_sorted, schema),
-        "named-blocks",
-    )
+    # Spark gathers a sample of what the ranges are made of, so that is a short key.
+    keyed = blocks.withColumn("key", F.xxhash64("block")).repartitionByRange(partitions, "key", "row", "pos")
+    named = staged(keyed.sortWithinPartitions("key", "block", "row", "pos").mapInArrow(_name_sorted, schema), "named-blocks")
     edges = named.where(F.col("edge").isNotNull()).select("name", "edge")
     common = edges.groupBy("edge").agg(F.min("name").alias("common"))
     renamed = edges.join(common, "edge").where("name != common").select("name", "common").distinct()

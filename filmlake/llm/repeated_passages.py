@@ -65,7 +65,7 @@ def unpacked(low: bytes, high: bytes) -> np.ndarray:
     return (np.repeat(np.arange(len(counts)), counts) << 16) | np.frombuffer(low, np.uint16)
 
 
-def divide_suffixes(window: int, group_bits: int):
+def divide_suffixes(window: int, group_bits: int, chunk_bytes: int):
     """For chunks of documents: the suffixes' labels by group.
 
     A chunk gives a row for each group it has labels of: the labels, and the
@@ -107,7 +107,7 @@ def divide_suffixes(window: int, group_bits: int):
         columns = ["part", "chunk", "labels", "low", "high", "ids", "hashes", "lengths", "seen"]
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            share = batch["text"].map(len).cumsum() // CHUNK_BYTES
+            share = batch["text"].map(len).cumsum() // chunk_bytes
             for _, docs in batch.groupby(share):
                 yield pd.DataFrame(list(rows(chunk, docs))).reindex(columns=columns).astype(object).where(lambda d: d.notna(), None)
                 chunk += 1
@@ -172,7 +172,9 @@ def without_ranges(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.D
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame, id: str, text: str, *, window: int = 35) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, id: str, text: str, *, window: int = 35, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``n_words``, ``n_removed`` and
     ``kept_text``, the words that no repeated window covers, joined by spaces.
 
@@ -187,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, id: str, text: str, *, window: int
     kind = docs.schema["id"].dataType.simpleString()
     home = f"ids array<{kind}>, hashes array<long>, lengths array<long>, seen binary"
     places = "low binary, high binary"
-    suffixes = docs.mapInPandas(divide_suffixes(window, group_bits), f"part long, chunk long, labels binary, {places}, {home}")
+    suffixes = docs.mapInPandas(divide_suffixes(window, group_bits, chunk_bytes), f"part long, chunk long, labels binary, {places}, {home}")
     repeats = suffixes.groupBy("part").applyInPandas(inner_nodes, f"chunk long, {places}, {home}")
     ranges = repeats.groupBy("chunk").applyInPandas(
         covered_words(window), f"id {kind}, hash long, starts array<int>, ends array<int>"

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha256
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -68,14 +69,14 @@ def dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def write_archive(records: Iterator[bytes], file: io.RawIOBase) -> int:
-    """Write records until the file is full or there are no more, and return
-    their number."""
+def write_archive(records: Iterator[bytes], file: io.RawIOBase, file_bytes: int) -> int:
+    """Write records until the file has so many bytes before compression or there
+    are no more, and return their number."""
     samples, size = [], 0
     for one in records:
         samples.append(one)
         size += len(one)
-        if size >= SAMPLE_BYTES:
+        if size >= min(SAMPLE_BYTES, file_bytes):
             break
     shared = dictionary(samples)
     content = shared.as_bytes()
@@ -84,7 +85,7 @@ def write_archive(records: Iterator[bytes], file: io.RawIOBase) -> int:
     for one in samples:
         file.write(compressor.compress(one))
     count = len(samples)
-    while size < FILE_BYTES and (one := next(records, None)) is not None:
+    while size < file_bytes and (one := next(records, None)) is not None:
         file.write(compressor.compress(one))
         size, count = size + len(one), count + 1
     return count
@@ -110,7 +111,7 @@ def opened(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6] != "/" else path)
 
 
-def write_pages(pages: DataFrame, id: str, url: str, html: str, folder: str) -> DataFrame:
+def write_pages(pages: DataFrame, id: str, url: str, html: str, folder: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write a record of every row to archives in ``folder`` and return their
     manifest: ``path`` and ``records``.
 
@@ -139,17 +140,12 @@ def write_pages(pages: DataFrame, id: str, url: str, html: str, folder: str) ->
             fs, place = opened(path)
             fs.create_dir(place.rpartition("/")[0], recursive=True)
             with fs.open_output_stream(place) as file:
-                count = write_archive(chained(first, rows), file)
+                count = write_archive(chain([first], rows), file, file_bytes)
             yield pd.DataFrame({"path": [path], "records": [count]})
 
     return staged(records.mapInPandas(write, "path string, records long"), "archive-manifest")
 
 
-def chained(first: bytes, rest: Iterable[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_pages(manifest: DataFrame) -> DataFrame:
     """One row per record of the archives of a manifest: ``id`` and ``refers_to``
     as text, ``record_type``, ``url``, ``payload`` (null for revisits), and
