@@ -16,10 +16,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number with or without an exponent. Spark's own cast also takes
+# suffixes (90d), hexadecimal numbers and words for infinity.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(c: Column | str) -> Column:
     """The number a text spells, as double; null for null tokens and text that
-    is not a number."""
-    return null_if_token(_col(c)).try_cast("double")
+    is not a decimal number."""
+    text = null_if_token(_col(c))
+    return F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
 
 
 def parse_whole_number(c: Column | str) -> Column:

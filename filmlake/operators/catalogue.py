@@ -33,7 +33,6 @@ from filmlake.functions import (
     sorted_distinct_join,
     weighted_score,
 )
-from filmlake.operators.skew import skew_split_join
 
 MOVIES_CLEAN_COLUMNS: tuple[tuple[str, str], ...] = (
     ("tconst", "string"),
@@ -133,12 +132,7 @@ def directors_per_title(
     if titles is not None:
         credits = credits.join(titles.select("tconst"), "tconst", "left_semi")
     credits = credits.distinct()
-    named = skew_split_join(
-        credits,
-        person_names(names),
-        "nconst",
-        detect_on=credits_in_roles(principals, DIRECTOR_ROLES),
-    ).where(F.col("name").isNotNull())
+    named = credits.join(person_names(names), "nconst").where(F.col("name").isNotNull())
     return named.groupBy("tconst").agg(
         sorted_distinct_join(F.collect_set("name"), ", ").alias("director")
     )

@@ -5,10 +5,9 @@ differ in case or trailing space stay apart.
 
 Scale notes: credits are cut to retained movies and deduplicated before the
 director x cast fan-out, which is bounded by the largest cast of one title;
-the name lookup splits out heavy people (see ``skew``); pair counts and
-degrees aggregate map-side first, so a hot person is pre-summed in every
-task; the people cap is a top-k and the capped set is broadcast because
-``max_people`` bounds it.
+the name lookup is a plain join, in which adaptive execution splits a person
+with very many credits over several tasks; pair counts and degrees aggregate
+map-side first, so a hot person is pre-summed in every task.
 """
 
 from __future__ import annotations
@@ -20,9 +19,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.catalogue import CAST_ROLES, DIRECTOR_ROLES, person_names
 from filmlake.operators.components import component_labels
-from filmlake.operators.limits import MAX_BROADCAST_ROWS
 from filmlake.operators.overview import ranked
-from filmlake.operators.skew import skew_split_join
 from filmlake.sources.fs import shared_dir
 from filmlake.sources.tables import checkpoint_table
 
@@ -31,8 +28,6 @@ def collab_edges(
     titles: DataFrame,
     principals: DataFrame,
     names: DataFrame,
-    *,
-    max_hot: int = 1000,
 ) -> DataFrame:
     """Distinct ``(tconst, director, actor)`` name triples of the given titles.
 
@@ -51,13 +46,7 @@ def collab_edges(
         .join(titles.select("tconst").distinct(), "tconst", "left_semi")
         .distinct()
     )
-    named = skew_split_join(
-        credits,
-        person_names(names),
-        "nconst",
-        max_hot=max_hot,
-        detect_on=principals.where(F.col("category").isin(*roles)).select("nconst"),
-    ).where(F.col("name").isNotNull())
+    named = credits.join(person_names(names), "nconst").where(F.col("name").isNotNull())
     named = named.select("tconst", "is_director", "name").distinct()
     directors = named.where(F.col("is_director")).select("tconst", F.col("name").alias("director"))
     cast = named.where(~F.col("is_director")).select("tconst", F.col("name").alias("actor"))
@@ -96,12 +85,8 @@ def top_people(pairs: DataFrame, max_people: int = 150) -> DataFrame:
 
 
 def pairs_capped(pairs: DataFrame, max_people: int = 150) -> DataFrame:
-    """Pairs whose director and actor both rank among the top people. The top
-    set has at most ``max_people`` rows, so it is broadcast while that cap is
-    within the broadcast limit; a larger cap joins by shuffle."""
+    """Pairs whose director and actor both rank among the top people."""
     top = top_people(pairs, max_people).select("name")
-    if max_people <= MAX_BROADCAST_ROWS:
-        top = F.broadcast(top)
     return (
         pairs.join(top.withColumnRenamed("name", "director"), "director", "left_semi")
         .join(top.withColumnRenamed("name", "actor"), "actor", "left_semi")

@@ -1,11 +1,9 @@
 """Period-by-genre heatmap from the pre-aggregated period tables.
 
 The matrix is a Spark pivot: one row per period, one column per genre in
-ascending order, absent cells 0. The long form (one row per grid cell) is the
-pivot unpivoted again, so the grid is built without pairing every period with
-every genre by hand. Both axes come from already-aggregated tables (tens of
-genres, at most a few hundred periods), so the genre list used as pivot values
-is small by construction.
+ascending order, absent cells 0. The long form has one row per grid cell: every
+genre is combined with the few hundred periods that there are, and the cells are
+joined to that grid, so it holds for any number of genres.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.limits import check_vocabulary
-
 GRAIN_COLUMNS = {"decade": "decade", "year": "year"}
 MEASURE_COLUMNS = {"count": "count", "avg_rating": "avg_rating"}
 FALLBACK_MEASURE = "value"
@@ -72,7 +68,7 @@ def _focused(source: HeatmapSource, focus: list[str] | tuple[str, ...] = ()) ->
 def _genres(t: DataFrame) -> list[str]:
     """Sorted distinct genres of an aggregated period table (a few dozen)."""
     genres = [r[0] for r in t.select("genre").distinct().orderBy("genre").collect()]
-    return check_vocabulary(genres, "genres")
+    return genres
 
 
 def _positional_pivot(source: HeatmapSource, t: DataFrame, genres: list[str]) -> DataFrame:
@@ -89,19 +85,23 @@ def _positional_pivot(source: HeatmapSource, t: DataFrame, genres: list[str]) ->
     )
 
 
-def heatmap_wide(source: HeatmapSource, focus: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def heatmap_wide(
+    source: HeatmapSource, focus: list[str] | tuple[str, ...] = (), normalize: bool = False
+) -> DataFrame:
     """The matrix: a period column, then one column per genre (ascending);
     duplicate cells are averaged and absent cells are 0. Column names are the
     genres, so write it with case-sensitive column resolution when two genres
-    differ only in case."""
+    differ only in case. ``normalize`` scales rows as in ``heatmap_long``."""
     t = _focused(source, focus).where(F.col("genre").isNotNull())
     genres = _genres(t)
     if not genres:
         return t.select(source.period).limit(0)
     wide = _positional_pivot(source, t, genres)
-    return wide.select(
-        source.period, *[F.col(f"`{i}`").alias(g) for i, g in enumerate(genres)]
-    ).orderBy(source.period)
+    cells = [F.col(f"`{i}`") for i in range(len(genres))]
+    if normalize:
+        largest = F.array_max(F.filter(F.array(*cells), lambda x: x != 0))
+        cells = [F.coalesce(F.try_divide(c, largest), F.lit(0.0)) for c in cells]
+    return wide.select(source.period, *[c.alias(g) for c, g in zip(cells, genres, strict=True)]).orderBy(source.period)
 
 
 def heatmap_long(
@@ -114,18 +114,18 @@ def heatmap_long(
     With ``normalize`` every period row is divided by its largest non-zero
     cell; a row of zeros stays 0."""
     t = _focused(source, focus).where(F.col("genre").isNotNull())
-    genres = _genres(t)
-    if not genres:
-        return t.select(
-            source.period, F.col("genre"), F.lit(0.0).alias("value")
-        ).limit(0)
-    wide = _positional_pivot(source, t, genres)
-    long = wide.unpivot(source.period, [f"`{i}`" for i in range(len(genres))], "_gi", "value")
-    names = F.array(*[F.lit(g) for g in genres])
-    long = long.withColumn("genre", F.element_at(names, F.col("_gi").cast("int") + 1))
+    cells = t.groupBy(source.period, "genre").agg(F.avg(F.col(source.measure).cast("double")).alias("value"))
+    # Genres are free text of any number; periods are bounded by the calendar.
+    kind = dict(t.dtypes)[source.period]
+    periods = [F.lit(r[0]).cast(kind) for r in t.select(source.period).distinct().collect()]
+    grid = t.select("genre").distinct().select(F.explode(F.array(*periods).cast(f"array<{kind}>")).alias("_period"), "genre")
+    same = grid["_period"].eqNullSafe(cells[source.period]) & (grid["genre"] == cells["genre"])
+    long = grid.join(cells, same, "left").select(
+        grid["_period"].alias(source.period), grid["genre"], F.coalesce(cells["value"], F.lit(0.0)).alias("value")
+    )
     if normalize:
         row_max = F.max(F.when(F.col("value") != 0, F.col("value"))).over(
             Window.partitionBy(source.period)
         )
         long = long.withColumn("value", F.coalesce(F.try_divide(F.col("value"), row_max), F.lit(0.0)))
-    return long.select(source.period, "genre", F.col("value").cast("double").alias("value"))
+    return long

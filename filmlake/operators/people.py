@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.catalogue import DIRECTOR_ROLES, credits_in_roles, person_names
 from filmlake.operators.periods import exact_mean
-from filmlake.operators.skew import skew_split_join
 
 
 def director_stats(catalogue: DataFrame, principals: DataFrame, names: DataFrame) -> DataFrame:
@@ -30,12 +29,8 @@ def director_stats(catalogue: DataFrame, principals: DataFrame, names: DataFrame
     )
     credits = credits_in_roles(principals, DIRECTOR_ROLES).join(titles.select("tconst"), "tconst", "left_semi")
     named = (
-        skew_split_join(
-            credits.distinct(),
-            person_names(names),
-            "nconst",
-            detect_on=credits_in_roles(principals, DIRECTOR_ROLES),
-        )
+        credits.distinct()
+        .join(person_names(names), "nconst")
         .where(F.col("name").isNotNull())
         .select("tconst", F.col("name").alias("director"))
         .distinct()

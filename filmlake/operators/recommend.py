@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions import movie_label
-from filmlake.operators.limits import check_vocabulary
 from filmlake.sources.fs import shared_dir
 from filmlake.operators.overview import LIGHT_COLUMNS, movies_light
 
@@ -78,7 +77,7 @@ def genre_vocabulary(pool: DataFrame) -> list[str]:
 
 def genre_feature_vectors(pool: DataFrame) -> DataFrame:
     """Per pool title: one 1.0/0.0 per vocabulary genre in order, then its rating."""
-    vocab = check_vocabulary(genre_vocabulary(pool), "pool genres")
+    vocab = genre_vocabulary(pool)  # bounded by the size of the pool
     g = genre_array()
     cells = [F.when(F.array_contains(g, F.lit(v)), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocab]
     return pool.select(

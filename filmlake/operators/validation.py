@@ -1,8 +1,8 @@
 """Data-quality reports over the raw dumps.
 
 Both reports are single aggregations: the value report scans the title dump
-once, and each reference check is one outer join of a dump's id column against
-the referenced ids, counted in the same pass.
+once, and each reference check counts a dump's rows by id and joins the counts
+with the referenced ids.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions import NULL_TOKENS, parse_number, parse_whole_number
-from filmlake.operators.skew import skew_split_join
 
 NUMERIC_TEXT_COLUMNS: dict[str, str] = {
     "startYear": "whole",
@@ -55,21 +54,18 @@ def orphan_counts(
     table_name: str,
     column: str,
     referenced_ids: DataFrame,
-    *,
-    max_hot: int = 1000,
 ) -> DataFrame:
     """One row: rows of ``table`` and rows whose ``column`` matches no id of
     ``referenced_ids`` (a one-column frame). Repeated rows count each time.
-    Heavy ids are split out of the join, so one very common id stays cheap."""
+    Rows are counted by id before the join, so a very common id is one row in it."""
     ids = referenced_ids.select(F.col(referenced_ids.columns[0]).alias("_id")).distinct()
     ids = ids.withColumn("_hit", F.lit(True))
-    refs = table.select(F.col(column).alias("_id"))
-    joined = skew_split_join(refs, ids, "_id", "left", max_hot=max_hot)
-    return joined.agg(
+    refs = table.groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+    return refs.join(ids, "_id", "left").agg(
         F.lit(table_name).alias("table_name"),
         F.lit(column).alias("column_name"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count(F.when(F.col("_hit").isNull(), 1)).cast("bigint").alias("orphans"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphans"),
     )
 
 

@@ -2,8 +2,8 @@
 
 Each job takes a session and the folder holding the dumps and returns a
 DataFrame. Jobs that the catalogue build defines as writing a table write it
-under ``out_dir`` (default: a ``filmlake`` folder inside the session's shared
-checkpoint directory) as an atomically visible new version, and return the
+under ``out_dir`` (default: a ``filmlake`` folder inside the folder that
+``spark.checkpoint.dir`` names) as an atomically visible new version, and return the
 committed table read back.
 """
 
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import catalogue as cat
 from filmlake.operators import people, periods
-from filmlake.sources import dump_exists, read_dump, shared_dir, write_table
+from filmlake.sources import dump_exists, read_dump, lasting_dir, write_table
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Where derived tables go: ``out_dir`` or the shared checkpoint folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/filmlake"
+    """Where derived tables go: ``out_dir``, or a folder under the configured
+    checkpoint folder, where later sessions find them again."""
+    return out_dir.rstrip("/") if out_dir else f"{lasting_dir(spark)}/filmlake"
 
 
 def read_inputs(spark: SparkSession, folder: str, *, with_akas: bool = True) -> dict[str, DataFrame]:

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.operators import heatmap as hm
 from filmlake.operators import periods
 from filmlake.plans.catalogue import catalogue, output_root
-from filmlake.sources import export_csv
+from filmlake.sources import export_csv, shared_dir
+from filmlake.sources.tables import checkpoint_table
 
 NORMALIZED_FOCUS = ("Drama", "Comedy", "Horror", "Western")
 
 
 def _source(spark: SparkSession, folder: str, grain: str, measure: str) -> hm.HeatmapSource:
-    movies = catalogue(spark, folder)
-    year_table = periods.agg_year_genre(movies) if grain == "year" else None
-    decade_table = periods.agg_decade_genre(movies) if grain == "decade" else None
+    build = {"year": periods.agg_year_genre, "decade": periods.agg_decade_genre}.get(grain)
+    table = build and checkpoint_table(build(catalogue(spark, folder)), f"{shared_dir(spark)}/heatmap", grain)
+    year_table, decade_table = (table if grain == g else None for g in ("year", "decade"))
     return hm.select_source(year_table, decade_table, grain, measure)
 
 
@@ -54,10 +55,25 @@ def export_heatmap(
     measure: str = "count",
     focus: tuple[str, ...] = (),
     out_dir: str | None = None,
+    normalize: bool = False,
 ) -> str:
     """Write the matrix as CSV: the period column, then one column per genre."""
-    wide = hm.heatmap_wide(_source(spark, folder, grain, measure), focus)
-    name = f"genre_heatmap_{grain}_{'count' if measure == 'count' else 'avg'}"
+    return _export(spark, _source(spark, folder, grain, measure), focus, normalize, out_dir)
+
+
+def genre_heatmap_normalized_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Mean ratings by year and genre, each year scaled by its largest cell, so
+    that genres can be compared over time. The matrix is also written as CSV."""
+    source = _source(spark, folder, "year", "avg_rating")
+    _export(spark, source, (), True, out_dir)
+    return hm.heatmap_long(source, normalize=True)
+
+
+def _export(
+    spark: SparkSession, source: hm.HeatmapSource, focus: tuple[str, ...], normalize: bool, out_dir: str | None
+) -> str:
+    wide = hm.heatmap_wide(source, focus, normalize)
+    name = f"genre_heatmap_{source.period}_{'count' if source.measure == 'count' else 'avg'}" + "_scaled" * normalize
     path = f"{output_root(spark, out_dir)}/exports/{name}"
     before = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")

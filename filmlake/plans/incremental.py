@@ -20,8 +20,7 @@ feed value changed. For those titles only, the batch
 3. adds the new rows and subtracts the old rows per (year, genre), upserting
    only the groups that changed; groups left without titles are deleted.
 
-Work per batch grows with the number of changed titles, not with the
-catalogue. Every read inside a batch sees the tables as they stood before it,
+Titles and groups whose values stay the same are not written again. Every read inside a batch sees the tables as they stood before it,
 so a batch replayed after a restart writes exactly what it wrote the first
 time, and the stream's checkpoint resumes at the first uncommitted batch.
 """
@@ -96,11 +95,9 @@ class IncrementalCatalogue:
         folder: str,
         out_dir: str | None = None,
         snapshot_every: int = 20,
-        literal_ids: int = 10_000,
     ):
         self.spark = spark
         self.snapshot_every = snapshot_every
-        self.literal_ids = literal_ids
         self.folder = folder
         self.dir = stream_dir(spark, folder, "catalogue_incremental", out_dir)
         self.base = f"{self.dir}/base"
@@ -123,15 +120,6 @@ class IncrementalCatalogue:
         clean = self.spark.read.parquet(write_table(_by_title(clean), self.base, "movies_clean"))
         write_table(agg_state_of(clean), self.base, "agg_state")
 
-    def _restrict(self, df: DataFrame, touched: DataFrame, n_touched: int) -> DataFrame:
-        """Rows of ``df`` for the touched titles. A small batch filters by its
-        literal ids, which the Parquet reader checks against each row group's
-        id range (base tables are stored sorted by id); a large one semi-joins."""
-        if n_touched <= self.literal_ids:
-            ids = [r[0] for r in touched.select("tconst").collect()]
-            return df.where(F.col("tconst").isin(ids))
-        return df.join(touched.select("tconst"), "tconst", "left_semi")
-
     def _base(self, name: str) -> DataFrame:
         return self.spark.read.parquet(current_version(self.spark, self.base, name))
 
@@ -154,8 +142,15 @@ class IncrementalCatalogue:
     def apply_batch(self, latest: DataFrame, batch_id: int) -> None:
         """Apply one batch of changed latest feed values (see module doc)."""
         spark = self.spark
-        touched = latest.select("tconst", "averageRating", "numVotes").persist()
+        touched = latest.select("tconst", "averageRating", "numVotes")
+        cached = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            cached.append(df.persist())
+            return df
+
         try:
+            keep(touched)
             ratings = read_dump(spark, self.folder, "title_ratings", ["tconst", "averageRating", "numVotes"])
             complete = F.col("f.averageRating").isNotNull() & F.col("f.numVotes").isNotNull()
             merged = (
@@ -170,25 +165,27 @@ class IncrementalCatalogue:
                 .where(F.col("rated"))
                 .drop("rated")
             )
-            n_touched = touched.count()
-            attrs = self._restrict(self._base("title_attrs"), touched, n_touched)
-            new_rows = cat.finish_catalogue(cat.attach_ratings(attrs, merged))
-            # Only the columns the group delta and the removals need.
-            old_rows = self._restrict(self.catalogue(before=batch_id), touched, n_touched).select(
-                "tconst", "startYear", "genre", "averageRating", "numVotes"
-            )
-            new_rows = new_rows.persist()
-            old_rows = old_rows.persist()
+            attrs = self._base("title_attrs").join(touched.select("tconst"), "tconst", "left_semi")
+            new_rows = keep(cat.finish_catalogue(cat.attach_ratings(attrs, merged)))
+            old_rows = keep(self.catalogue(before=batch_id).join(touched.select("tconst"), "tconst", "left_semi"))
+            # Titles whose rows stay as they are need no update.
+            either = new_rows.exceptAll(old_rows).unionByName(old_rows.exceptAll(new_rows))
+            differ = keep(either.select("tconst").distinct())
+            if differ.isEmpty():
+                self._snapshot(batch_id)
+                return
+            new_rows = new_rows.join(differ, "tconst", "left_semi").select(new_rows.columns)
+            old_rows = old_rows.join(differ, "tconst", "left_semi")
             gone = old_rows.select("tconst").distinct().join(new_rows.select("tconst"), "tconst", "left_anti")
             keyed_log.write_batch(new_rows, self.catalogue_log, batch_id, deleted=gone)
 
             delta = _group_sums(new_rows, 1).unionByName(_group_sums(old_rows, -1))
             delta = delta.groupBy(*AGG_KEYS).agg(
                 *[F.sum(c).alias(c) for c in ("count", "rating_sum", "rating_n", "total_votes")]
-            )
+            ).where("count != 0 OR rating_sum != 0 OR rating_n != 0 OR total_votes != 0")
             before = self.agg_state(before=batch_id)
             cols = ("count", "rating_sum", "rating_n", "total_votes")
-            updated = (
+            updated = keep(
                 delta.alias("d")
                 .join(before.alias("b"), AGG_KEYS, "left")
                 .select(
@@ -206,7 +203,6 @@ class IncrementalCatalogue:
                     F.col("rating_n").cast("bigint").alias("rating_n"),
                     F.col("total_votes").cast("bigint").alias("total_votes"),
                 )
-                .persist()
             )
             keyed_log.write_batch(
                 updated.where(F.col("count") > 0),
@@ -214,14 +210,15 @@ class IncrementalCatalogue:
                 batch_id,
                 deleted=updated.where(F.col("count") <= 0).select(*AGG_KEYS),
             )
-            if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-                keyed_log.snapshot(spark, self.catalogue_log, ["tconst"], batch_id, CATALOGUE_SCHEMA)
-                keyed_log.snapshot(spark, self.agg_log, AGG_KEYS, batch_id, AGG_STATE_SCHEMA)
-            updated.unpersist()
-            new_rows.unpersist()
-            old_rows.unpersist()
+            self._snapshot(batch_id)
         finally:
-            touched.unpersist()
+            for frame in cached:
+                frame.unpersist()
+
+    def _snapshot(self, batch_id: int) -> None:
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            keyed_log.snapshot(self.spark, self.catalogue_log, ["tconst"], batch_id, CATALOGUE_SCHEMA)
+            keyed_log.snapshot(self.spark, self.agg_log, AGG_KEYS, batch_id, AGG_STATE_SCHEMA)
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Build the base if needed, then apply every pending feed batch."""

@@ -11,7 +11,7 @@ from filmlake.sources.dumps import (
     read_tsv,
 )
 from filmlake.sources.export import CSV_OPTIONS, export_csv
-from filmlake.sources.fs import path_exists, shared_dir
+from filmlake.sources.fs import lasting_dir, path_exists, shared_dir
 from filmlake.sources.tables import (
     checkpoint_table,
     current_version,
@@ -29,6 +29,7 @@ __all__ = [
     "dump_candidates",
     "dump_exists",
     "export_csv",
+    "lasting_dir",
     "locate_dump",
     "path_exists",
     "read_dump",

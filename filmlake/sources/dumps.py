@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.functions.numbers import DECIMAL_NUMBER
 from filmlake.sources.fs import path_exists
 
 
@@ -187,5 +188,6 @@ def read_dump(
         if t == "string" or dict(raw.dtypes)[c] == t:
             out.append(F.col(c))
         else:
-            out.append(F.col(c).try_cast(t).alias(c))
+            text = F.when(F.col(c).rlike(DECIMAL_NUMBER), F.col(c)) if t == "double" else F.col(c)
+            out.append(text.try_cast(t).alias(c))
     return raw.select(*out)

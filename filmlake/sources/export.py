@@ -8,8 +8,12 @@ result into one file and is only for results whose size a limit bounds.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 
+from filmlake.sources.fs import path_exists
+
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "escape": '"',
@@ -30,7 +34,8 @@ def export_csv(
     """Write ``df`` to ``path`` as CSV with a header.
 
     ``columns`` selects columns in order; a dict also renames them to display
-    names, e.g. ``{"primaryTitle": "Title"}``.
+    names, e.g. ``{"primaryTitle": "Title"}``. Returns the folder written: an
+    earlier export at ``path`` stays, and the new one gets a later name.
     """
     if isinstance(columns, dict):
         df = df.select([df[c].alias(n) for c, n in columns.items()])
@@ -38,5 +43,7 @@ def export_csv(
         df = df.select(*columns)
     if single_part:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if path_exists(df.sparkSession, path):
+        path = f"{path}-{time.time_ns()}"
+    df.write.options(**CSV_OPTIONS).csv(path)
     return path

@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a path pattern."""
+    fs, p = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
@@ -28,6 +34,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session,
+    for tables that are to be found again. Without that setting, as
+    ``shared_dir``."""
+    return (configured_dir(spark) or shared_dir(spark)).rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint directory.
 
@@ -39,9 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = configured_dir(spark)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.sources import keyed_log
+from filmlake.sources.fs import any_match
 
 FEED_SCHEMA = (
     "tconst string, snapshot_ts timestamp, averageRating double, numVotes bigint, "
@@ -42,11 +43,15 @@ def read_feed_stream(
     files: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The feed files of ``folder`` (matching ``files``) as a streaming source."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", files)
+    """The feed in ``folder`` as a streaming source: files that match ``files``,
+    or folders of part files that do. ``FileNotFoundError`` if there is neither."""
+    path = f"{folder.rstrip('/')}/{files}"
+    if not any_match(spark, path):
+        raise FileNotFoundError(f"no rating feed matches {path}")
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def utc_day(ts: str = "snapshot_ts") -> Column:

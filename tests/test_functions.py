@@ -69,3 +69,9 @@ def test_runtime_mask_decade_score_label(spark):
     assert [r["d"] for r in rows] == [1990, None, 2000]
     assert rows[0]["s"] == pytest.approx(40.0) and rows[1]["s"] is None and rows[2]["s"] == 0.0
     assert [r["label"] for r in rows] == ["Alpha (1999)", "Untitled (?)", "B (2000)"]
+
+
+def test_only_decimal_numbers_parse(spark):
+    texts = ["1999", " 12.5 ", "1e3", "-.5", "1999.0", "90d", "1999f", "0x1p4", "NAN", "Infinity", "", "\\N", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t")).collect()
+    assert [r[0] for r in rows] == [1999.0, 12.5, 1000.0, -0.5, 1999.0] + [None] * 8

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import glob
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +168,24 @@ def test_command_line_build(spark, sf0001, scratch_dir, capsys):
     main(["build", sf0001, scratch_dir])
     out = capsys.readouterr().out
     assert "movies_clean" in out and "year_filter" in out
+
+
+def test_a_second_process_finds_the_tables(sf0001, scratch_dir):
+    """Both processes only share ``spark.checkpoint.dir``."""
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from filmlake.plans import catalogue, feed
+from filmlake.sources import keyed_log, read_table
+first, shared, folder = sys.argv[1:]
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", shared).getOrCreate()
+if first == "yes":
+    catalogue.agg_year_genre(spark, folder)
+rows = read_table(spark, catalogue.output_root(spark), "agg_year_genre").count()
+feed.ratings_latest_stream(spark, folder)
+batches = keyed_log.batch_ids(spark, feed.stream_dir(spark, folder, "ratings_latest") + "/table")
+print("found", rows > 0, batches)
+"""
+    for first in ("yes", "no"):
+        run = subprocess.run([sys.executable, "-c", script, first, f"{scratch_dir}/shared", sf0001], capture_output=True, text=True, check=True)
+        assert "found True [0]" in run.stdout

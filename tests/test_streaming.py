@@ -62,11 +62,10 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf0001, scratch_dir
     compare_with_sql(again, duck_for(sf0001), reference_sql("snapshot_daily_counts_stream"), scratch_dir)
 
 
-@pytest.mark.parametrize("literal_ids", [10_000, 0])
-def test_incremental_catalogue_over_several_batches(spark, sf0001, scratch_dir, literal_ids):
+def test_incremental_catalogue_over_several_batches(spark, sf0001, scratch_dir):
     folder = f"{scratch_dir}/feed"
     split_feed(sf0001, folder, parts=3, seed=5)
-    job = incremental.IncrementalCatalogue(spark, folder, f"{scratch_dir}/out", literal_ids=literal_ids)
+    job = incremental.IncrementalCatalogue(spark, folder, f"{scratch_dir}/out")
     job.run(max_files_per_trigger=1)
     con = duck_for(sf0001)
     compare_with_sql(job.catalogue(), con, reference_sql("movies_clean_incremental"), scratch_dir)
@@ -78,6 +77,28 @@ def test_incremental_catalogue_over_several_batches(spark, sf0001, scratch_dir,
     )
 
 
+def test_feed_as_a_folder_of_part_files(spark, sf0001, scratch_dir):
+    folder = f"{scratch_dir}/feed"
+    spark.read.parquet(f"{sf0001}/rating_snapshots.parquet").repartition(3).write.parquet(f"{folder}/rating_snapshots.parquet")
+    out = feed.ratings_latest_stream(spark, folder, out_dir=f"{scratch_dir}/out")
+    compare_with_sql(out, duck_for(sf0001), reference_sql("ratings_latest_stream"), scratch_dir)
+    with pytest.raises(FileNotFoundError):
+        feed.ratings_latest_stream(spark, f"{scratch_dir}/nothing", out_dir=f"{scratch_dir}/out")
+
+
+def test_repeated_values_write_nothing(spark, sf0001, scratch_dir):
+    from filmlake.sources import keyed_log
+
+    folder = f"{scratch_dir}/feed"
+    split_feed(sf0001, folder, parts=1, seed=5)
+    job = incremental.IncrementalCatalogue(spark, folder, f"{scratch_dir}/out")
+    job.run()
+    written = keyed_log.batch_ids(spark, job.catalogue_log), keyed_log.batch_ids(spark, job.agg_log)
+    last = keyed_log.batch_ids(spark, job.latest_log)[-1]
+    job.apply_batch(spark.read.parquet(f"{job.latest_log}/_batch={last}").drop("_deleted"), last + 1)
+    assert (keyed_log.batch_ids(spark, job.catalogue_log), keyed_log.batch_ids(spark, job.agg_log)) == written
+
+
 def test_replayed_batch_is_idempotent(spark, sf0001, scratch_dir):
     folder = f"{scratch_dir}/feed"
     split_feed(sf0001, folder, parts=2, seed=7)
