@@ -32,8 +32,11 @@ from filmlake.sources.fs import shared_dir
 #: First bytes of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 DICTIONARY_BYTES = 64 * 1024
-#: Bytes of the records that the dictionary is built from, and of the records of one file.
-SAMPLE_BYTES, FILE_BYTES = 8 << 20, 512 << 20
+#: Bytes of the records that the dictionary is built from, and of the records of one
+#: file. Training takes longer than compressing; more samples hardly help.
+SAMPLE_BYTES, FILE_BYTES = 1 << 20, 512 << 20
+#: Bytes of records that a reader returns at a time.
+READ_BYTES = 8 << 20
 #: Smaller payloads are written again rather than referred to.
 LEAST_REVISIT_BYTES = 100
 URN = "urn:page:"
@@ -159,7 +162,7 @@ def read_pages(manifest: DataFrame) -> DataFrame:
                 for headers, block in read_archive(file):
                     rows.append(fields(headers, block))
                     size += len(block)
-                    if size >= SAMPLE_BYTES:
+                    if size >= READ_BYTES:
                         yield pd.DataFrame(rows, dtype=object)
                         rows, size = [], 0
             if rows:
