@@ -17,6 +17,7 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -32,13 +33,20 @@ from filmlake.llm.tables import corpus_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ASCII_SPACE = b" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
 #: Half the number of fragments whose ids a task remembers, and their greatest length.
-REMEMBERED, REMEMBERED_BYTES = 400_000, 40
+REMEMBERED, REMEMBERED_BYTES = 200_000, 40
 #: Fragments in memory at a time, but for what a task remembers.
 FRAGMENTS = 100_000
 #: Longer words are merged one by one.
 LONG_WORD = 100
 
 
+class Tokens(dict):
+    """The bytes of each id; none for an id that is not in the vocabulary."""
+
+    def __missing__(self, id: int) -> bytes:
+        return b""
+
+
 def printable_bytes() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file:
     itself where it is visible, else the next character from U+0100 on."""
@@ -65,7 +73,7 @@ class BytePairs:
         added = {t["content"].encode(): t["id"] for t in vocabulary.get("added_tokens", [])}
         self.added = {t: np.int32(i).tobytes() for t, i in added.items()}
         self.added_pattern = regex.compile(b"|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True)) or b"(?!)")
-        self.tokens = {i: t for t, i in (ids | added).items()}
+        self.tokens = Tokens({i: t for t, i in (ids | added).items()})
         self.cut_after = self.certain_cuts(as_bytes.values())
         #: Ids of fragments met before; the older half is given up when the newer is full.
         self.newer: dict[bytes, bytes] = {}
@@ -201,8 +209,7 @@ class BytePairs:
 
     def decode(self, ids) -> str:
         """The text of ids. Bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        get = self.tokens.get
-        return b"".join([get(i, b"") for i in ids]).decode(errors="replace")
+        return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="replace")
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -257,12 +264,18 @@ def encode_documents(docs: DataFrame, text: str, path: str) -> DataFrame:
 def tokens_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with the vocabulary ``byte_bpe_50k.json`` of the
     tokenizer folder and decode them again: the number of tokens, and digests of
-    the ids and of the decoded text."""
-    path = vocabulary_path()
-    ids = encode_documents(corpus_table(spark, folder, "documents").select("doc_id", "text"), "text", path)
-    return ids.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), spark, path), 256).alias("decoded_sha256"),
-    )
+    the ids and of the decoded text. Only these leave the Python worker, as the
+    ids written out as text would fill the executors' heap."""
+    tokenizer = _tokenizer(spark, vocabulary_path())
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        one = tokenizer()
+        rows = []
+        for ids in map(np.ndarray.tolist, one.encode(t or "" for t in texts)):
+            written, text = ",".join(map(str, ids)), one.decode(ids)
+            rows.append((len(ids), sha256(written.encode()).hexdigest(), sha256(text.encode()).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = corpus_table(spark, folder, "documents")
+    return docs.select("doc_id", round_trip.asNondeterministic()("text").alias("found")).select("doc_id", "found.*")
