@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from filmlake.plans import build, collaboration, heatmap, incremental, overview, recommend
+from filmlake.plans import build, collaboration, heatmap, incremental, overview, reports
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -33,10 +33,10 @@ def main(argv: list[str] | None = None) -> None:
         job.run()
         incremental.published_agg(job.agg_state()).show(20, truncate=False)
     else:
-        overview.overview_report(spark, args.dumps, out_dir=args.out)
+        overview.overview_outputs(spark, args.dumps, out_dir=args.out)
         collaboration.collaboration_report(spark, args.dumps, out_dir=args.out)
         heatmap.export_heatmap(spark, args.dumps, out_dir=args.out)
-        recommend.recommendations_export(spark, args.dumps, out_dir=args.out)
+        reports.recommendations_export(spark, args.dumps, out_dir=args.out)
         print(f"exports written under {args.out}/exports")
 
 

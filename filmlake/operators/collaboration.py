@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from filmlake.operators.catalogue import CAST_ROLES, DIRECTOR_ROLES, person_names
 from filmlake.operators.components import component_labels
 from filmlake.operators.overview import ranked
+from filmlake.operators.periods import exact_mean
 from filmlake.sources.fs import shared_dir
 from filmlake.sources.tables import checkpoint_table
 
@@ -63,6 +64,30 @@ def pair_counts(edges: DataFrame, min_films: int = 3) -> DataFrame:
     )
 
 
+def profiles(edges: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per ``role`` (director or actor) and ``name``: distinct ``films``
+    and ``partners``, the partner of most films (ties by name) with their number,
+    and the mean rating of the films, each counted once."""
+    director, actor = F.col("director"), F.col("actor")
+    sides = F.array(
+        F.struct(F.lit("director").alias("role"), director.alias("name"), actor.alias("partner")),
+        F.struct(F.lit("actor").alias("role"), actor.alias("name"), director.alias("partner")),
+    )
+    sides = edges.select("tconst", F.explode(sides).alias("side")).select("tconst", "side.*")
+    together = sides.groupBy("role", "name", "partner").agg(F.count(F.lit(1)).alias("n"))
+    partners = together.groupBy("role", "name").agg(
+        F.count(F.lit(1)).alias("partners"),
+        F.min_by("partner", F.struct(-F.col("n"), F.col("partner"))).alias("top_partner"),
+        F.max("n").alias("films_together"),
+    )
+    scores = ratings.groupBy("tconst").agg(exact_mean("averageRating").alias("score"))
+    films = sides.select("role", "name", "tconst").distinct().join(scores, "tconst", "left")
+    films = films.groupBy("role", "name").agg(F.count(F.lit(1)).alias("films"), exact_mean("score").alias("avg_rating"))
+    return films.join(partners, ["role", "name"]).select(
+        "role", "name", "films", "partners", "top_partner", "films_together", "avg_rating"
+    )
+
+
 def degree(pairs: DataFrame) -> DataFrame:
     """Weighted degree per name over both roles; a self-pair counts twice."""
     ends = pairs.select(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import catalogue as cat
 from filmlake.operators import people, periods
-from filmlake.sources import dump_exists, read_dump, lasting_dir, write_table
+from filmlake.sources import current_version, dump_exists, lasting_dir, locate_dump, read_dump, read_table, write_table
+from filmlake.sources.fs import files_digest
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -51,6 +52,17 @@ def movies_clean(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return spark.read.parquet(write_table(catalogue(spark, folder), root, "movies_clean"))
 
 
+def saved_catalogue(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue as saved from the same dumps before; it is built and saved
+    only if there is none, or a dump has changed since."""
+    names = ["title_basics", "title_ratings", "title_principals", "name_basics", "title_akas"]
+    dumps = [locate_dump(spark, folder, n) for n in names if n != "title_akas" or dump_exists(spark, folder, n)]
+    root = f"{output_root(spark, out_dir)}/saved/{files_digest(spark, dumps)}"
+    if current_version(spark, root, "movies_clean") is None:
+        write_table(catalogue(spark, folder), root, "movies_clean")
+    return read_table(spark, root, "movies_clean")
+
+
 def movies_clean_no_akas(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue built as if the alternative-titles dump were absent."""
     root = output_root(spark, out_dir)

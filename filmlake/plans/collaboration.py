@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
 from filmlake.plans.catalogue import output_root, read_inputs
-from filmlake.sources import export_csv, read_table, write_table
+from filmlake.sources import export_csv, read_dump, read_table, write_table
 
 PAIR_EXPORT_NAMES = {"director": "Director", "actor": "Actor", "films": "Films together"}
 
@@ -81,6 +81,12 @@ def collab_graph_size(
     return co.graph_size(collab_graph_edges(spark, folder, min_films, max_people))
 
 
+def collab_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, partners and mean rating of every director and actor."""
+    ratings = read_dump(spark, folder, "title_ratings", ["tconst", "averageRating"])
+    return co.profiles(edges_from_dumps(spark, folder), ratings)
+
+
 def collab_components(spark: SparkSession, folder: str, min_films: int = 3) -> DataFrame:
     return co.connected_components(_pairs(spark, folder, min_films))
 

@@ -88,6 +88,11 @@ def rating_history_clean(spark: SparkSession, folder: str) -> DataFrame:
     return rf.rating_history_clean(read_dump(spark, folder, "rating_snapshots"))
 
 
+def rating_trends_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How each title's rating and votes develop from month to month."""
+    return rf.monthly_trends(rating_history_clean(spark, folder))
+
+
 RATINGS_SCHEMA = "tconst string, averageRating double, numVotes bigint"
 
 

@@ -13,7 +13,8 @@ from filmlake.sources.tables import checkpoint_table
 NORMALIZED_FOCUS = ("Drama", "Comedy", "Horror", "Western")
 
 
-def _source(spark: SparkSession, folder: str, grain: str, measure: str) -> hm.HeatmapSource:
+def period_source(spark: SparkSession, folder: str, grain: str, measure: str) -> hm.HeatmapSource:
+    """The period table and measure of a heatmap, stored for its several reads."""
     build = {"year": periods.agg_year_genre, "decade": periods.agg_decade_genre}.get(grain)
     table = build and checkpoint_table(build(catalogue(spark, folder)), f"{shared_dir(spark)}/heatmap", grain)
     year_table, decade_table = (table if grain == g else None for g in ("year", "decade"))
@@ -24,7 +25,7 @@ def heatmap_source_select(
     spark: SparkSession, folder: str, grain: str = "decade", measure: str = "count"
 ) -> DataFrame:
     """The period table and measure the heatmap would use: (period, genre, measure)."""
-    s = _source(spark, folder, grain, measure)
+    s = period_source(spark, folder, grain, measure)
     return s.table.select(s.period, "genre", s.measure)
 
 
@@ -37,7 +38,7 @@ def genre_heatmap(
     normalize: bool = False,
 ) -> DataFrame:
     """The full period x genre grid in long form; absent cells are 0."""
-    return hm.heatmap_long(_source(spark, folder, grain, measure), focus, normalize)
+    return hm.heatmap_long(period_source(spark, folder, grain, measure), focus, normalize)
 
 
 def genre_heatmap_year_rating(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,22 +59,22 @@ def export_heatmap(
     normalize: bool = False,
 ) -> str:
     """Write the matrix as CSV: the period column, then one column per genre."""
-    return _export(spark, _source(spark, folder, grain, measure), focus, normalize, out_dir)
+    return write_matrix(spark, period_source(spark, folder, grain, measure), focus, normalize, out_dir)
 
 
 def genre_heatmap_normalized_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Mean ratings by year and genre, each year scaled by its largest cell, so
     that genres can be compared over time. The matrix is also written as CSV."""
-    source = _source(spark, folder, "year", "avg_rating")
-    _export(spark, source, (), True, out_dir)
+    source = period_source(spark, folder, "year", "avg_rating")
+    write_matrix(spark, source, (), True, out_dir)
     return hm.heatmap_long(source, normalize=True)
 
 
-def _export(
+def write_matrix(
     spark: SparkSession, source: hm.HeatmapSource, focus: tuple[str, ...], normalize: bool, out_dir: str | None
 ) -> str:
     wide = hm.heatmap_wide(source, focus, normalize)
-    name = f"genre_heatmap_{source.period}_{'count' if source.measure == 'count' else 'avg'}" + "_scaled" * normalize
+    name = f"genre_heatmap_{source.period}_{'norm_' * normalize}{'count' if source.measure == 'count' else 'avg'}.csv"
     path = f"{output_root(spark, out_dir)}/exports/{name}"
     before = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")

@@ -1,7 +1,7 @@
 """Overview jobs: the filter bar and every figure computed from its result.
 
 ``filtered_movies`` is the working set ``d``; the other jobs derive their
-figures from it with the overview's default settings. ``overview_report``
+figures from it with the overview's default settings. ``overview_outputs``
 runs one filter setting and delivers all overview outputs from a single
 materialised ``d``, as a dashboard refresh does.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import filters as flt
 from filmlake.operators import overview as ov
-from filmlake.plans.catalogue import catalogue, movies_clean, output_root
+from filmlake.plans.catalogue import catalogue, movies_clean, output_root, saved_catalogue
 from filmlake.sources import export_csv, write_table
 
 ALL_FILTERS = flt.FilterSpec(
@@ -121,7 +121,7 @@ def top_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return ov.top_movies_by_genre(filtered_movies(spark, folder))
 
 
-def overview_report(
+def overview_outputs(
     spark: SparkSession,
     folder: str,
     spec: flt.FilterSpec | None = None,
@@ -129,12 +129,12 @@ def overview_report(
 ) -> dict[str, DataFrame]:
     """All overview outputs for one filter setting.
 
-    ``d`` is written once as a table and every figure reads it, so the
-    catalogue is built a single time. The top list and the browse table are
+    ``d`` is taken from the saved catalogue and written once, and every figure
+    reads it. The top list and the browse table are
     also exported as CSV under ``<out_dir>/exports``.
     """
     root = output_root(spark, out_dir)
-    d = spark.read.parquet(write_table((spec or flt.FilterSpec()).apply(catalogue(spark, folder)), root, "filtered_movies"))
+    d = spark.read.parquet(write_table((spec or flt.FilterSpec()).apply(saved_catalogue(spark, folder, out_dir)), root, "filtered_movies"))
     top = ov.top_movies(d)
     browse = ov.browse_table(d)
     export_csv(

@@ -11,8 +11,10 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from filmlake.sources.fs import path_exists
+from filmlake.sources.fs import path_exists, shared_dir
+from filmlake.sources.tables import checkpoint_table
 
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
@@ -24,6 +26,10 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
+def unused_path(df: DataFrame, path: str) -> str:
+    return f"{path}-{time.time_ns()}" if path_exists(df.sparkSession, path) else path
+
+
 def export_csv(
     df: DataFrame,
     path: str,
@@ -43,7 +49,28 @@ def export_csv(
         df = df.select(*columns)
     if single_part:
         df = df.coalesce(1)
-    if path_exists(df.sparkSession, path):
-        path = f"{path}-{time.time_ns()}"
+    path = unused_path(df, path)
     df.write.options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def export_records(df: DataFrame, path: str, columns: dict[str, str], *, line: str | None = None) -> DataFrame:
+    """Write ``df`` as CSV to one part file at ``path`` and return the records that
+    the file holds, as ``line``, 0 for the header, and ``record``.
+
+    ``columns`` maps columns to display names. Only fields with a comma, a quote or
+    a line break are quoted, and null is an empty field. ``line`` names an integer
+    column, from 1, by which records are ordered; without it their order is open.
+    For results whose size a limit bounds. Without rows there is no file."""
+    fields = [F.coalesce(df[c].cast("string"), F.lit("")) for c in columns]
+    quote = F.lit('"')
+    quoted = [F.concat(quote, F.replace(f, quote, F.lit('""')), quote) for f in fields]
+    record = F.concat_ws(",", *[F.when(f.rlike('[,"\r\n]'), q).otherwise(f) for f, q in zip(fields, quoted, strict=True)])
+    place = (df[line] if line else F.lit(1)).cast("int")
+    # Stored first, so that the file and the records returned are the same.
+    rows = checkpoint_table(df.select(place.alias("line"), record.alias("record")), shared_dir(df.sparkSession), "records")
+    if rows.isEmpty():
+        return rows
+    records = df.sparkSession.createDataFrame([(0, ",".join(columns.values()))], rows.schema).unionByName(rows)
+    records.coalesce(1).sortWithinPartitions("line").select("record").write.text(unused_path(df, path))
+    return records

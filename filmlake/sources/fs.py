@@ -3,6 +3,7 @@ code works on local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,19 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files at some paths, which
+    changes when one of them does."""
+    found = []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)

@@ -21,7 +21,7 @@ query resumes at the first uncommitted batch and replays it idempotently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,6 +100,22 @@ def daily_counts(feed: DataFrame, state_horizon: str | None = None) -> DataFrame
     )
 
 
+def monthly_trends(history: DataFrame) -> DataFrame:
+    """Per title and UTC month of measurement, the last complete values of the
+    cleaned history, and their change since the title's month before."""
+    complete = history.where(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
+    last = complete.groupBy("tconst", F.trunc(utc_day(), "month").alias("month")).agg(
+        _newest("snapshot_ts", "averageRating", "numVotes").alias("b")
+    )
+    earlier = Window.partitionBy("tconst").orderBy("month")
+    return last.select("tconst", "month", "b.averageRating", "b.numVotes").withColumns(
+        {
+            "rating_change": F.col("averageRating") - F.lag("averageRating").over(earlier),
+            "votes_gained": F.col("numVotes") - F.lag("numVotes").over(earlier),
+        }
+    )
+
+
 def ratings_merge(ratings: DataFrame, latest: DataFrame) -> DataFrame:
     """Current ratings with the feed applied: a feed row with both values
     replaces its title's row or adds one; all other rows stay. Applying the

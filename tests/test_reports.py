@@ -22,8 +22,8 @@ def read_csv_folder(path: str) -> list[list[str]]:
     return rows
 
 
-def test_overview_report(spark, sf0001, scratch_dir):
-    out = overview.overview_report(spark, sf0001, out_dir=scratch_dir)
+def test_overview_outputs(spark, sf0001, scratch_dir):
+    out = overview.overview_outputs(spark, sf0001, out_dir=scratch_dir)
     assert set(out) == {
         "overview_kpis",
         "movies_per_year",
