@@ -242,6 +242,17 @@ def encoded(text: Column, spark: SparkSession, path: str) -> Column:
     return encode.asNondeterministic()(text)  # so that it runs once, however often its ids are used
 
 
+def token_count(text: Column, spark: SparkSession, path: str) -> Column:
+    """The number of tokens of a text column; of a null text, 0."""
+    tokenizer = _tokenizer(spark, path)
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(ids) for ids in tokenizer().encode(t or "" for t in texts)], dtype="int64")
+
+    return count.asNondeterministic()(text)
+
+
 def decoded(ids: Column, spark: SparkSession, path: str) -> Column:
     """The text of an array of ids; of a null array, the empty text."""
     tokenizer = _tokenizer(spark, path)

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.byte_pairs import encoded, vocabulary_path
+from filmlake.llm.byte_pairs import token_count, vocabulary_path
 from filmlake.llm.tables import corpus_table
 from filmlake.sources.fs import list_dirs, shared_dir
 from filmlake.sources.tables import current_version, write_table
@@ -29,7 +29,7 @@ DELTA = "source string, lang string, tokenizer string, documents long, tokens lo
 def counted(docs: DataFrame, text: str, tokenizer: str, path: str) -> DataFrame:
     """``docs`` with ``tokenizer``, the name of its version, and ``n_tokens``, the
     token count of the whole text; 0 for a null or empty one."""
-    tokens = F.size(encoded(F.col(text), docs.sparkSession, path)).cast("long")
+    tokens = token_count(F.col(text), docs.sparkSession, path)
     return docs.withColumns({"tokenizer": F.lit(tokenizer), "n_tokens": tokens})
 
 
