@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from filmlake.llm.tables import corpus_table, staged
 
 QUERY_BLOCK, VECTOR_BLOCK = 2048, 8192
-BINS = 256
+BINS = 512
 #: Scores in the k-th one's bin, as a multiple of k, from which on it is divided further.
 CROWD = 8
 #: Sums of products below this are exact in double precision.
@@ -67,16 +67,20 @@ def scores(pair) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ids, out
 
 
-def histograms(width: float):
+def histograms(width: float, bins: int):
+    """Count scores in ``bins`` bins from each query's lower bound on. Widths are
+    powers of two and bounds are multiples of them, so no score is rounded into
+    another bin."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[int, np.ndarray] = {}  # by query block; a task meets few of them
         for pair in (p for batch in batches for p in batch.itertuples()):
             mine = counts.setdefault(pair.block, np.zeros(len(pair.ids) * BINS, np.int64))
             low = np.asarray(pair.low)[:, None]
             for _, out in scores(pair):
-                bins = np.floor((out - low) / width)
-                query, vector = np.nonzero((bins >= 0) & (bins < BINS))
-                mine += np.bincount(query * BINS + bins[query, vector].astype(np.int64), minlength=len(mine))
+                at = np.floor(out / width) - low / width
+                query, vector = np.nonzero((at >= 0) & (at < bins))
+                mine += np.bincount(query * BINS + at[query, vector].astype(np.int64), minlength=len(mine))
         for block, mine in counts.items():
             used = np.flatnonzero(mine)
             yield pd.DataFrame({"block": block, "query": used // BINS, "bin": used % BINS, "n": mine[used]})
@@ -135,7 +139,8 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, *, k: in
     candidates = packed(vectors.select("id", "vector"), VECTOR_BLOCK)
     candidates = staged(candidates, "vector-blocks").selectExpr("dim AS v_dim", "ids AS v_ids", "matrix AS v_matrix")
     queries = packed(vectors.where("is_query").select("id", "vector").repartition(1 + count // QUERY_BLOCK), QUERY_BLOCK)
-    low, width = -float(int(norm) + 1), float(-(-2 * (int(norm) + 2) // BINS))
+    bound = max(BINS, 1 << (int(norm) + 1).bit_length())  # above every score
+    low, width, bins = -float(bound), float(2 * bound // BINS), BINS
     queries = queries.select(
         F.monotonically_increasing_id().alias("block"),
         "*",
@@ -147,7 +152,7 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, *, k: in
     while True:
         # A stated set of queries against all vectors, block by block.
         pairs = queries.crossJoin(candidates)
-        counts = pairs.mapInPandas(histograms(width), "block long, query long, bin long, n long")
+        counts = pairs.mapInPandas(histograms(width, bins), "block long, query long, bin long, n long")
         counts = counts.groupBy("block", "query", "bin").agg(F.sum("n").alias("n"))
         queries = staged(
             queries.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(narrowed(width), schema), "query-blocks"
@@ -155,7 +160,9 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, *, k: in
         crowd = queries.agg(F.max("crowd")).first()[0] or 0
         if crowd <= CROWD * k or width <= 1:
             break
-        width = float(-(-width // BINS))
+        # The next bins fill this one exactly: scores above it are already counted.
+        bins = int(min(BINS, width))
+        width /= bins
     found = queries.crossJoin(candidates).mapInPandas(best(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

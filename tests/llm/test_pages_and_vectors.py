@@ -53,3 +53,19 @@ def test_nearest_vectors(spark, monkeypatch):
     got = vector_search.nearest(table, "vec_id", "v", F.col("vec_id") % 100 == 0)
     assert sorted(map(tuple, got.collect())) == want
     assert vector_search.nearest(table.where("false"), "vec_id", "v", F.lit(True)).isEmpty()
+
+
+def test_nearest_of_clustered_vectors(spark):
+    """Close vectors share a bin of scores, which takes several passes to divide."""
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(4, 16)), 500, axis=0) + 0.15 * random.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    whole = np.floor(vectors * 1024).astype(np.int64)
+    want = []
+    for q in range(0, 2000, 20):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(2000), -scores)) if i != q][:10]
+        want += [(q, r, int(i), int(scores[i])) for r, i in enumerate(order, 1)]
+    got = vector_search.nearest(table, "vec_id", "v", F.col("vec_id") % 20 == 0)
+    assert sorted(map(tuple, got.collect())) == want
