@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,13 +69,23 @@ def test_language_of_odd_texts():
 
 
 def test_schedule_keeps_release_times_and_deadlines():
-    for weights in ([1], [5, 3, 2], [0.7, *[0.01] * 30], [1] * 900):
-        counts = source_mix.slots_per_period(weights)
-        slots = source_mix.earliest_deadline_first(counts)
-        assert sorted(s for own in slots for s in own) == list(range(source_mix.PERIOD))
-        for n, own in zip(counts, slots, strict=True):
-            for k, slot in enumerate(own):
-                assert k * source_mix.PERIOD // n <= slot < -(-(k + 1) * source_mix.PERIOD // n)
+    for weights in ([1], [5, 3, 2], [0.7, *[0.01] * 30], [1] * 900, [199, *[1] * 199], [9.5, *[3] * 19]):
+        shares = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
+        blocks = [int(5000 * w) for w in shares]
+        steps = list(source_mix.earliest_deadline_first(blocks, weights))
+        assert sorted((i, k) for i, k, _ in steps) == [(i, k) for i, n in enumerate(blocks) for k in range(n)]
+        assert len({slot for _, _, slot in steps}) == len(steps)
+        for i, k, slot in steps:
+            assert k / shares[i] - 1 < slot < (k + 1) / shares[i] + Fraction(1, 1000)
+
+
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('s', id % 400) AS source", "repeat('x', 100) AS text")
+    order = source_mix.in_mix_order(source_mix.mix_sources(docs, "doc_id", "source", "text", block_chars=100)).collect()
+    for n in (400, 2000, 3600):  # equal sources advance alike
+        counts = Counter(r.source for r in order[:n])
+        assert len(counts) == 400
+        assert max(counts.values()) - min(counts.values()) <= 1
 
 
 def test_mix_meets_its_weights(spark):
