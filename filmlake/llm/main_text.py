@@ -5,9 +5,10 @@ block of text. Every line has a ratio of text to tags; smoothed with a Gaussian
 over neighbouring lines, it is high in running text and low in menus and lists
 of links. Lines above a threshold form clusters. The article is the element
 around the heaviest cluster: one that the page marks as its article, or else the
-innermost one with nearly all of the dense text. All its lines belong to it,
-short ones too. What is marked as a menu, header, footer, sidebar, notice,
-advert, form or comment is left out wherever it stands.
+innermost one around all clusters. All its lines belong to it, short ones too.
+What is marked as a menu, header, footer, sidebar, notice, advert, form or comment
+is left out wherever it stands. A mark by a mere word in a class or id does not
+count for an element that holds the heaviest cluster: "has-sidebar" is a layout.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ OUTSIDE_NAMES = frozenset(
     disclaimer disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related
     replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those of comments, which can outweigh the article.
+DISCUSSION_NAMES = frozenset("comment comments disqus replies reply respond responses".split())
 CONTAINERS = frozenset("article body div main section td".split())
 HEAD = frozenset("base head html link meta noscript script style template title".split())
 NAME_WORDS = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,7 +51,7 @@ ENDS_PARAGRAPH = frozenset(
 )
 #: Spread of the smoothing, in lines, and the share of the mean ratio a line must reach.
 SPREAD, THRESHOLD = 1.0, 0.5
-#: On a page without a marked article, the share of the dense text that its element must hold.
+#: The share of the dense text from which on an element named after comments holds the article too.
 MOST = 0.9
 
 
@@ -56,16 +59,19 @@ MOST = 0.9
 class Line:
     text: str
     tags: int
-    inside: tuple[int, ...]  # the container elements around it, outermost first
+    inside: tuple[int, ...]  # the container and named elements around it, outermost first
 
 
 def marks_outside(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in OUTSIDE or (attributes.get("role") or "").lower() in OUTSIDE_ROLES or "hidden" in attributes:
-        return True
+    return tag in OUTSIDE or (attributes.get("role") or "").lower() in OUTSIDE_ROLES or "hidden" in attributes
+
+
+def outside_names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words in an element's class and id that mark it as outside the main text."""
     if tag in ("html", "body", "article", "main"):
-        return False
+        return set()
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return any(w.lower() in OUTSIDE_NAMES for w in NAME_WORDS.findall(names))
+    return OUTSIDE_NAMES.intersection(w.lower() for w in NAME_WORDS.findall(names))
 
 
 class PageLines(HTMLParser):
@@ -74,11 +80,12 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it is outside the main text
+        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is outside the main text, whether it is in containers
         self.count: Counter[str] = Counter()  # of open elements by tag
         self.outside = 0
         self.containers: list[int] = []
         self.kinds = ["page"]  # tag of each container element
+        self.named: dict[int, set[str]] = {}  # containers that a class or id marks as outside, with its words
         self.text: list[str] = []
         self.tags = 0
 
@@ -99,11 +106,15 @@ class PageLines(HTMLParser):
             self.end_element("head")
         if tag in ENDS_PARAGRAPH:
             self.end_element("p")
-        outside = marks_outside(tag, dict(attrs))
-        self.open.append((tag, outside))
+        names = outside_names(tag, dict(attrs))
+        outside = marks_outside(tag, dict(attrs)) or (tag in INLINE and bool(names))
+        contains = tag in CONTAINERS or (bool(names) and not outside)
+        self.open.append((tag, outside, contains))
         self.count[tag] += 1
         self.outside += outside
-        if tag in CONTAINERS:
+        if contains:
+            if names:
+                self.named[len(self.kinds)] = names
             self.containers.append(len(self.kinds))
             self.kinds.append(tag)
 
@@ -127,10 +138,10 @@ class PageLines(HTMLParser):
             if (tag in INLINE or tag == "p") and self.open[depth][0] not in INLINE:
                 return
             depth -= 1
-        for name, outside in self.open[depth:]:
+        for name, outside, contains in self.open[depth:]:
             self.outside -= outside
             self.count[name] -= 1
-            if name in CONTAINERS:
+            if contains:
                 self.containers.pop()
         del self.open[depth:]
 
@@ -146,6 +157,39 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, kernel)[reach:-reach] / weights
 
 
+def dense_clusters(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are dense, and which are in the heaviest cluster."""
+    sizes = np.array([len(line.text) for line in lines], float)
+    ratios = smoothed(sizes / np.array([max(1, line.tags) for line in lines]))
+    dense = ratios >= THRESHOLD * ratios.mean()
+    cluster = np.where(dense, np.cumsum(np.r_[dense[0], dense[1:] & ~dense[:-1]]), 0)
+    return dense, cluster == np.argmax(np.bincount(cluster[dense], sizes[dense]))
+
+
+def without_named(lines: list[Line], named: dict[int, set[str]]) -> list[Line]:
+    """Drop the lines in elements that a class or id marks as outside, unless the
+    element holds most of the heaviest cluster. One named after comments must hold
+    nearly all dense text."""
+    if not lines or not named:
+        return lines
+    held, held_dense = Counter(), Counter()
+    dense, heaviest = dense_clusters(lines)
+    for line, is_dense, is_heaviest in zip(lines, dense, heaviest, strict=True):
+        for e in (*line.inside, 0) if is_dense else ():
+            held_dense[e] += len(line.text)
+            held[e] += len(line.text) * bool(is_heaviest)
+    dropped = {
+        e for e, names in named.items() if 2 * held[e] <= held[0] or (names & DISCUSSION_NAMES and held_dense[e] < MOST * held_dense[0])
+    }
+    kept, tags = [], 0
+    for line in lines:
+        tags += line.tags
+        if dropped.isdisjoint(line.inside):
+            kept.append(Line(line.text, tags, line.inside))
+            tags = 0
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its lines in page order, joined by spaces, with
     character references decoded. Empty if the page has no text."""
@@ -153,21 +197,16 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = without_named(page.lines, page.named)
     if not lines:
         return ""
-    sizes = np.array([len(line.text) for line in lines], float)
-    ratios = smoothed(sizes / np.array([max(1, line.tags) for line in lines]))
-    dense = ratios >= THRESHOLD * ratios.mean()
-    cluster = np.cumsum(np.r_[dense[0], dense[1:] & ~dense[:-1]])
-    heaviest = int(np.argmax(np.bincount(cluster[dense], sizes[dense])))
-    around = {e for line, c in zip(lines, np.where(dense, cluster, 0), strict=True) if c == heaviest for e in line.inside}
+    dense, heaviest = dense_clusters(lines)
+    around = {e for line, h in zip(lines, heaviest, strict=True) if h for e in line.inside}
     marked = [e for e in sorted(around) for kind in ("article", "main") if page.kinds[e] == kind]
     if marked:
         article = marked[0]
     else:
-        held = {e: sizes[[e in line.inside for line in lines] & dense].sum() for e in around}
-        article = max((e for e in around if held[e] >= MOST * sizes[dense].sum()), default=0)
+        article = max(around.intersection(*(line.inside for line, d in zip(lines, dense, strict=True) if d)), default=0)
     return " ".join(line.text for line in lines if not article or article in line.inside)
 
 

@@ -22,6 +22,18 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "words", "<p>&lt;x&gt;", "<", "<div>" * 3000 + "deep")] == ["", "", "words", "<x>", "<", "deep"]
 
 
+def test_main_text_of_other_layouts():
+    part = "<p>" + "Running text. " * 20 + "</p>"
+    text = ("Running text. " * 20).strip()
+    for name in ("layout has-sidebar", "no-sidebar", "post comments-open"):
+        page = f"<body><nav>Home</nav><div class='{name}'><h1>Title</h1>{part}{part}<div class='sidebar'>Other news</div></div><footer>x</footer>"
+        assert main_text(page) == f"Title {text} {text}"
+    parts = f"<div><h1>A longer title of the page</h1></div><div>{part * 20}</div><div><p>The last section ends here, after all the others.</p></div>"
+    assert main_text(f"<body><div>{parts}</div></body>") == " ".join(["A longer title of the page", *[text] * 20, "The last section ends here, after all the others."])
+    page = f"<body><div>{part}</div><div id='comments'>{part.replace('Running', 'Remarks on') * 4}</div>"
+    assert main_text(page) == text
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     long = "<p>é" + "text " * 100
     rows = [(1, "http://a/1", PAGE), (2, "http://a/ 2", long), (3, None, long), (4, "http://a/4", ""), (5, "u", None), (6, "u", "x"), (7, "u", "x"), (3, None, long), (None, "u", "no id")]
