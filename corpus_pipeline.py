@@ -46,11 +46,14 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of nearly equal documents, keep the one with the smallest id."""
-    groups = near_duplicate_groups(docs, "doc_id", "text", shingle=4, max_bits=4)
-    dropped = groups.where("doc_id IS DISTINCT FROM component_id").select(F.col("doc_id").alias("dropped_id"))
+    """Of each group of nearly equal documents, keep the one with the smallest id.
+    Other texts under a dropped id, or without one, stay."""
+    content = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    groups = near_duplicate_groups(docs, "doc_id", "text", shingle=4, max_bits=4, content=content)
+    dropped = groups.where("doc_id IS DISTINCT FROM component_id").select(F.col("doc_id").alias("dropped_id"), "content")
     dropped = staged(dropped, "near-duplicates")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    same = docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (content == dropped["content"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

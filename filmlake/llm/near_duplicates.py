@@ -131,7 +131,7 @@ def lists_to_links(max_bits: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, id: str, text: str, *, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id: str, text: str, *, shingle: int = 4, max_bits: int = 4, **columns: Column) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``fingerprint`` (a signed integer)
     and ``component_id``, the smallest id reachable over links of at most
     ``max_bits`` differing bits.
@@ -140,9 +140,13 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str, *, shingle: int =
     of fewer than ``shingle`` words is one shingle; null and empty texts have
     fingerprint 0 and are linked like any other. Repeated rows are linked to
     each other. Null ids are never the smallest; a group of only null ids has a
-    null ``component_id``. Other columns are ignored."""
+    null ``component_id``. Other columns of ``docs`` are ignored; ``columns`` adds
+    expressions over them to the result."""
     prints = staged(
-        docs.select(F.col(id).alias("doc"), with_fingerprint(docs, text, shingle).alias("print")), "fingerprints"
+        docs.select(
+            F.col(id).alias("doc"), with_fingerprint(docs, text, shingle).alias("print"), *(c.alias(n) for n, c in columns.items())
+        ),
+        "fingerprints",
     )
     distinct = staged(prints.groupBy("print").agg(F.min("doc").alias("smallest")), "distinct-fingerprints")
     keys = []
@@ -168,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str, *, shingle: int =
         "components",
     )
     return prints.join(reached, "print").select(
-        F.col("doc").alias(id), F.col("print").alias("fingerprint"), "component_id"
+        F.col("doc").alias(id), F.col("print").alias("fingerprint"), "component_id", *columns
     )
 
 

@@ -21,3 +21,11 @@ def test_stages_keep_columns(spark, documents):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, "").columns == docs.columns
         assert stage(spark, docs.where("false"), "").isEmpty()
+
+
+def test_near_duplicates_drop_only_their_own_text(spark, prose):
+    copied, other, third = prose(80), prose(80), prose(80)
+    rows = [(1, copied), (None, copied), (None, other), (2, copied), (2, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == {(1, copied), (None, other), (2, third)}
