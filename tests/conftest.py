@@ -1,30 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a
-DuckDB connection over the same Parquet tables."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FILM_TABLES = (
-    "title_basics",
-    "title_ratings",
-    "title_principals",
-    "name_basics",
-    "title_akas",
-    "rating_snapshots",
-)
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from sql_comparison import data_root
 
 
 @pytest.fixture(scope="session")
@@ -66,77 +49,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in FILM_TABLES:
-        p = Path(folder) / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple], digits: int = 6, ordered: bool = False):
-    g = [tuple(_norm(v, digits) for v in r) for r in got]
-    w = [tuple(_norm(v, digits) for v in r) for r in want]
-    if ordered:
-        assert g == w
-        return
-    cg, cw = Counter(g), Counter(w)
-    missing = list((cw - cg).elements())[:5]
-    extra = list((cg - cw).elements())[:5]
-    assert not missing and not extra, f"missing {missing} extra {extra} ({len(g)} vs {len(w)} rows)"
-
-
-def compare_with_sql(df, con: duckdb.DuckDBPyConnection, sql: str, scratch: str, digits: int = 6) -> None:
-    """Assert that a Spark result equals a DuckDB statement as a multiset.
-
-    The Spark result is written to Parquet and both sides are compared inside
-    DuckDB with ``EXCEPT ALL``; doubles are rounded to ``digits`` places."""
-    path = f"{scratch}/got-{abs(hash(sql))}"
-    df.write.mode("overwrite").parquet(path)
-    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT * FROM read_parquet('{path}/*.parquet')")
-    con.execute(f"CREATE OR REPLACE TEMP TABLE want AS {sql}")
-    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
-    want_desc = con.execute("DESCRIBE want").fetchall()
-    want_cols = [r[0] for r in want_desc]
-    assert got_cols == want_cols, f"columns {got_cols} != {want_cols}"
-
-    def shaped(view: str) -> str:
-        parts = []
-        for name, typ, *_ in con.execute(f"DESCRIBE {view}").fetchall():
-            q = f'"{name}"'
-            if typ in ("DOUBLE", "FLOAT") or typ.startswith("DECIMAL"):
-                parts.append(f"round(CAST({q} AS DOUBLE), {digits}) AS {q}")
-            elif typ.startswith("TIMESTAMP"):
-                parts.append(f"CAST({q} AS TIMESTAMP) AS {q}")
-            elif typ in ("INTEGER", "BIGINT", "HUGEINT", "SMALLINT", "TINYINT"):
-                parts.append(f"CAST({q} AS BIGINT) AS {q}")
-            else:
-                parts.append(q)
-        return f"SELECT {', '.join(parts)} FROM {view}"
-
-    missing = con.execute(f"SELECT count(*) FROM ({shaped('want')} EXCEPT ALL {shaped('got')})").fetchall()[0][0]
-    extra = con.execute(f"SELECT count(*) FROM ({shaped('got')} EXCEPT ALL {shaped('want')})").fetchall()[0][0]
-    if missing or extra:
-        sample = con.execute(f"{shaped('want')} EXCEPT ALL {shaped('got')} LIMIT 3").fetchall()
-        sample_extra = con.execute(f"{shaped('got')} EXCEPT ALL {shaped('want')} LIMIT 3").fetchall()
-        raise AssertionError(f"{missing} missing rows, e.g. {sample}; {extra} extra rows, e.g. {sample_extra}")

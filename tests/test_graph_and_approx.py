@@ -6,7 +6,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql, duck_for
 from filmlake.operators import collaboration as co
 from filmlake.operators import overview as ov
 from filmlake.operators import periods
@@ -14,6 +13,7 @@ from filmlake.operators import similarity as sim
 from filmlake.operators.reference_sql import reference_sql
 from filmlake.plans import collaboration, recommend
 from filmlake.plans.catalogue import catalogue
+from sql_comparison import compare_with_sql, duck_for
 
 
 def union_find_components(pairs: list[tuple[str, str]]) -> dict[str, tuple[str, int]]:

@@ -9,9 +9,9 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import compare_with_sql, duck_for
 from filmlake.operators.reference_sql import reference_sql
 from filmlake.plans import feed, incremental
+from sql_comparison import compare_with_sql, duck_for
 
 TABLES = ("title_basics", "title_ratings", "title_principals", "name_basics", "title_akas")
 
