@@ -7,14 +7,20 @@ of links. Lines above a threshold form clusters. The article is the element
 around the heaviest cluster: one that the page marks as its article, or else the
 innermost one around all clusters. All its lines belong to it, short ones too.
 What is marked as a menu, header, footer, sidebar, notice, advert, form or comment
-is left out wherever it stands. A mark by a mere word in a class or id does not
-count for an element that holds the heaviest cluster: "has-sidebar" is a layout.
+is left out wherever it stands. A mark by a mere class or id does not count for an
+element that holds the heaviest cluster. If the name says more than that, as
+"related-work" does, the element must also look the part: most of its text is in
+links or in lines that are not dense.
+
+Elements are numbered as they begin, with a link to the one around each, so memory
+grows with the page and not with its depth.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -40,6 +46,11 @@ OUTSIDE_NAMES = frozenset(
     disclaimer disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related
     replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that say nothing more about an element beside those above.
+PLAIN_NAMES = frozenset(
+    """area articles bar block bottom box container content inner item items left links list main outer panel posts
+    region right section site slot stories text top unit wrap wrapper""".split()
+)
 #: Those of comments, which can outweigh the article.
 DISCUSSION_NAMES = frozenset("comment comments disqus replies reply respond responses".split())
 CONTAINERS = frozenset("article body div main section td".split())
@@ -49,6 +60,14 @@ NAME_WORDS = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+#: Open elements that a start tag ends, unless they are outside the innermost of some others.
+ENDS = {
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table", "tr"))),
+    "tr": (("td", "th", "tr"), ("table",)),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (("td", "th", "tr", "tbody", "tfoot", "thead"), ("table",))),
+    "li": (("li",), ("ol", "ul")),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",))),
+}
 #: Spread of the smoothing, in lines, and the share of the mean ratio a line must reach.
 SPREAD, THRESHOLD = 1.0, 0.5
 #: The share of the dense text from which on an element named after comments holds the article too.
@@ -59,19 +78,25 @@ MOST = 0.9
 class Line:
     text: str
     tags: int
-    inside: tuple[int, ...]  # the container and named elements around it, outermost first
+    inside: int  # the innermost container or named element around it
+    linked: int  # characters in links
 
 
 def marks_outside(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag in OUTSIDE or (attributes.get("role") or "").lower() in OUTSIDE_ROLES or "hidden" in attributes
 
 
-def outside_names(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """The words in an element's class and id that mark it as outside the main text."""
-    if tag in ("html", "body", "article", "main"):
-        return set()
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return OUTSIDE_NAMES.intersection(w.lower() for w in NAME_WORDS.findall(names))
+def outside_names(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], bool]:
+    """The words in an element's class and id that mark it as outside the main
+    text, and whether one of these names says nothing else."""
+    found, plain = set(), False
+    if tag not in ("html", "body", "article", "main"):
+        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+            words = {w.lower() for w in NAME_WORDS.findall(name)}
+            if marks := words & OUTSIDE_NAMES:
+                found |= marks
+                plain |= words <= OUTSIDE_NAMES | PLAIN_NAMES
+    return found, plain
 
 
 class PageLines(HTMLParser):
@@ -83,18 +108,19 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is outside the main text, whether it is in containers
         self.count: Counter[str] = Counter()  # of open elements by tag
         self.outside = 0
-        self.containers: list[int] = []
+        self.container = 0
         self.kinds = ["page"]  # tag of each container element
-        self.named: dict[int, set[str]] = {}  # containers that a class or id marks as outside, with its words
+        self.around = [0]  # the container around each
+        self.named: dict[int, tuple[set[str], bool]] = {}  # containers that a class or id marks as outside
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(Line(text, self.tags, tuple(self.containers)))
+            self.lines.append(Line(text, self.tags, self.container, self.linked))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -106,16 +132,19 @@ class PageLines(HTMLParser):
             self.end_element("head")
         if tag in ENDS_PARAGRAPH:
             self.end_element("p")
-        names = outside_names(tag, dict(attrs))
-        outside = marks_outside(tag, dict(attrs)) or (tag in INLINE and bool(names))
+        for other in ENDS[tag][0] if tag in ENDS else ():
+            self.end_element(other, ENDS[tag][1])
+        names, plain = outside_names(tag, dict(attrs))
+        outside = marks_outside(tag, dict(attrs)) or (tag in INLINE and plain)
         contains = tag in CONTAINERS or (bool(names) and not outside)
         self.open.append((tag, outside, contains))
         self.count[tag] += 1
         self.outside += outside
         if contains:
             if names:
-                self.named[len(self.kinds)] = names
-            self.containers.append(len(self.kinds))
+                self.named[len(self.kinds)] = names, plain
+            self.around.append(self.container)
+            self.container = len(self.kinds)
             self.kinds.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,27 +156,28 @@ class PageLines(HTMLParser):
             self.end_line()
         self.end_element(tag)
 
-    def end_element(self, tag: str) -> None:
+    def end_element(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """End the innermost such element, if any, and what is still open inside
         it. The end of a paragraph or an inline element does not reach over the
-        block it stands in."""
+        block it stands in, nor any over an element of ``within``."""
         if not self.count[tag]:
             return
         depth = len(self.open) - 1
         while self.open[depth][0] != tag:
-            if (tag in INLINE or tag == "p") and self.open[depth][0] not in INLINE:
+            if self.open[depth][0] in within or ((tag in INLINE or tag == "p") and self.open[depth][0] not in INLINE):
                 return
             depth -= 1
         for name, outside, contains in self.open[depth:]:
             self.outside -= outside
             self.count[name] -= 1
             if contains:
-                self.containers.pop()
+                self.container = self.around[self.container]
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if not self.outside:
             self.text.append(data)
+            self.linked += len(data) if self.count["a"] else 0
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -166,26 +196,47 @@ def dense_clusters(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
     return dense, cluster == np.argmax(np.bincount(cluster[dense], sizes[dense]))
 
 
-def without_named(lines: list[Line], named: dict[int, set[str]]) -> list[Line]:
-    """Drop the lines in elements that a class or id marks as outside, unless the
-    element holds most of the heaviest cluster. One named after comments must hold
-    nearly all dense text."""
-    if not lines or not named:
+def held(page: PageLines, lines: list[Line], amounts: Iterable[float]) -> np.ndarray:
+    """The sum over the lines in each container, those further inside included."""
+    total = np.zeros(len(page.kinds))
+    np.add.at(total, [line.inside for line in lines], list(amounts))
+    for inner in range(len(total) - 1, 0, -1):
+        total[page.around[inner]] += total[inner]
+    return total
+
+
+def inside_of(page: PageLines, chosen: set[int]) -> list[bool]:
+    """Whether each container is one of the chosen or inside one."""
+    found = [0 in chosen]
+    for inner in range(1, len(page.kinds)):
+        found.append(inner in chosen or found[page.around[inner]])
+    return found
+
+
+def without_named(page: PageLines) -> list[Line]:
+    """The lines of a page without those in elements that a class or id marks as
+    outside. An element stays if it holds most of the heaviest cluster; one named
+    after comments must hold nearly all dense text. If its name says more than the
+    mark, it also stays unless most of its text is in links or not dense."""
+    lines = page.lines
+    if not lines or not page.named:
         return lines
-    held, held_dense = Counter(), Counter()
     dense, heaviest = dense_clusters(lines)
-    for line, is_dense, is_heaviest in zip(lines, dense, heaviest, strict=True):
-        for e in (*line.inside, 0) if is_dense else ():
-            held_dense[e] += len(line.text)
-            held[e] += len(line.text) * bool(is_heaviest)
-    dropped = {
-        e for e, names in named.items() if 2 * held[e] <= held[0] or (names & DISCUSSION_NAMES and held_dense[e] < MOST * held_dense[0])
-    }
+    sizes = np.array([len(line.text) for line in lines], float)
+    size, in_dense, in_heaviest = (held(page, lines, sizes * s) for s in (1, dense, heaviest))
+    linked = held(page, lines, [line.linked for line in lines])
+    dropped = set()
+    for e, (names, plain) in page.named.items():
+        looks = plain or 2 * linked[e] >= size[e] or 2 * in_dense[e] < size[e]
+        outweighed = 2 * in_heaviest[e] <= in_heaviest[0] or (names & DISCUSSION_NAMES and in_dense[e] < MOST * in_dense[0])
+        if looks and outweighed:
+            dropped.add(e)
+    gone = inside_of(page, dropped)
     kept, tags = [], 0
     for line in lines:
         tags += line.tags
-        if dropped.isdisjoint(line.inside):
-            kept.append(Line(line.text, tags, line.inside))
+        if not gone[line.inside]:
+            kept.append(replace(line, tags=tags))
             tags = 0
     return kept
 
@@ -197,17 +248,16 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = without_named(page.lines, page.named)
+    lines = without_named(page)
     if not lines:
         return ""
     dense, heaviest = dense_clusters(lines)
-    around = {e for line, h in zip(lines, heaviest, strict=True) if h for e in line.inside}
-    marked = [e for e in sorted(around) for kind in ("article", "main") if page.kinds[e] == kind]
-    if marked:
-        article = marked[0]
-    else:
-        article = max(around.intersection(*(line.inside for line, d in zip(lines, dense, strict=True) if d)), default=0)
-    return " ".join(line.text for line in lines if not article or article in line.inside)
+    in_heaviest, in_dense = held(page, lines, heaviest), held(page, lines, dense)
+    marked = [e for e in np.flatnonzero(in_heaviest) if page.kinds[e] in ("article", "main")]
+    # The innermost element around all dense lines is the last one to begin.
+    article = marked[0] if marked else np.flatnonzero(in_dense == in_dense[0])[-1]
+    chosen = inside_of(page, {int(article)})
+    return " ".join(line.text for line in lines if chosen[line.inside])
 
 
 def extracted(html: Column) -> Column:

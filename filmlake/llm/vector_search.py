@@ -5,7 +5,10 @@ pass counts them in a histogram per query, finds the bin in which the k-th best
 score lies, and the next pass divides that bin further, until few scores are left
 in it. A last pass returns the scores from that bin on, and ties are broken by id.
 
-Components are integers, so scores are exact and equal ones really tie.
+Components are integers, so scores are exact and equal ones really tie. Pairs with
+a vector too long for exact scores in double precision are searched on their own:
+double precision with its greatest error leaves few vectors for each query, and
+these are scored again in whole numbers of any size.
 
 Scale: queries and vectors are packed into blocks, and each task multiplies
 pairs of blocks. A pass sends at most one count per query, bin and task, and the
@@ -15,6 +18,7 @@ last pass about k rows per query, however many vectors tie.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -118,6 +122,30 @@ def best(k: int):
     return run
 
 
+def best_of_long(k: int):
+    """As ``best``, for scores that double precision may round."""
+    greatest = 2**63 - 1
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pair in (p for batch in batches for p in batch.itertuples() if p.dim == p.v_dim):
+            queries = np.frombuffer(pair.matrix).reshape(len(pair.ids), pair.dim)
+            vectors, ids = np.frombuffer(pair.v_matrix).reshape(len(pair.v_ids), pair.dim), np.asarray(pair.v_ids)
+            error = (pair.dim + 2) * 2.0**-52 * np.linalg.norm(vectors, axis=1)
+            for id, query in zip(pair.ids, queries, strict=True):
+                about, margin = vectors @ query, error * np.linalg.norm(query)
+                about[ids == id] = np.nan
+                others = np.flatnonzero(~np.isnan(about))
+                least = np.sort((about - margin)[others])[-k:][:1]
+                chosen = [i for i in others if about[i] + margin[i] >= least[0]]
+                whole = [int(x) for x in query]
+                exact = [sum(map(mul, whole, map(int, vectors[i]))) for i in chosen]
+                exact = [min(greatest, max(-greatest - 1, s)) for s in exact]
+                found = sorted(zip(exact, ids[chosen].tolist(), strict=True), key=lambda x: (-x[0], x[1]))[:k]
+                yield pd.DataFrame({"query_id": id, "vec_id": [i for _, i in found], "score": [s for s, _ in found]})
+
+    return run
+
+
 def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, *, k: int = 10, factor: int = 1024) -> DataFrame:
     """The ``k`` best vectors for each query: ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the inner product of the scaled integer components.
@@ -125,15 +153,15 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, *, k: in
 
     Queries are the rows where ``is_query`` holds. A row is no candidate for its
     own id. Null ids and vectors that are null or hold null or non-finite
-    components take no part, nor do those too long for exact scores (2^26 after
-    scaling). Only vectors of equal length are compared. Repeated rows count as
-    many times as they stand in the table. Ids are integers; other columns are
-    ignored."""
+    components take no part. Components and scores beyond 64 bits count as the
+    greatest or smallest such number. Only vectors of equal length are compared.
+    Repeated rows count as many times as they stand in the table. Ids are integers;
+    other columns are ignored."""
     session = vectors.sparkSession
     vectors = vectors.select(F.col(id).cast("long").alias("id"), scaled(F.col(vector), factor).alias("vector"), is_query.alias("is_query"))
-    vectors = vectors.where("id IS NOT NULL AND vector IS NOT NULL").withColumn(
-        "norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    ).where(F.col("norm") < EXACT**0.5)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    every = vectors.where("id IS NOT NULL AND vector IS NOT NULL").withColumn("norm", norm)
+    vectors, long = every.where(F.col("norm") < EXACT**0.5), every.where(F.col("norm") >= EXACT**0.5)
     count, norm = vectors.where("is_query").agg(F.count(F.lit(1)), F.max("norm")).first()
     norm = (norm or 0.0) * (vectors.agg(F.max("norm")).first()[0] or 0.0)
     candidates = packed(vectors.select("id", "vector"), VECTOR_BLOCK)
@@ -164,6 +192,11 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, *, k: in
         bins = int(min(BINS, width))
         width /= bins
     found = queries.crossJoin(candidates).mapInPandas(best(k), "query_id long, vec_id long, score long")
+    if not long.isEmpty():
+        for some, others in ((every, long), (long, vectors)):
+            some = packed(some.where("is_query").select("id", "vector"), QUERY_BLOCK)
+            others = packed(others.select("id", "vector"), VECTOR_BLOCK).toDF("v_dim", "v_ids", "v_matrix")
+            found = found.unionByName(some.crossJoin(others).mapInPandas(best_of_long(k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

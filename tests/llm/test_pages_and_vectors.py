@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -34,6 +36,23 @@ def test_main_text_of_other_layouts():
     assert main_text(page) == text
 
 
+def test_main_text_keeps_named_parts_of_the_article():
+    part = "Running text. " * 20
+    related = f"<div class='related-work'><p>{part}</p></div>"
+    links = "<div class='related-work'><a href=x>More of this</a> <a href=y>And that</a></div>"
+    page = f"<body><article><h1>Title</h1><p>{part}</p>{related}{links}<div class='ad-box'>Buy</div></article>"
+    assert main_text(page) == f"Title {part}{part}".strip()
+
+
+def test_main_text_of_a_table_without_end_tags():
+    cells = "<tr><td>Running text in a cell.<td>And in another one." * 20_000
+    tracemalloc.start()
+    text = main_text(f"<body><table>{cells}</table>")
+    assert tracemalloc.get_traced_memory()[1] < 50 * len(cells)
+    tracemalloc.stop()
+    assert text == " ".join(["Running text in a cell. And in another one."] * 20_000)
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     long = "<p>é" + "text " * 100
     rows = [(1, "http://a/1", PAGE), (2, "http://a/ 2", long), (3, None, long), (4, "http://a/4", ""), (5, "u", None), (6, "u", "x"), (7, "u", "x"), (3, None, long), (None, "u", "no id")]
@@ -81,3 +100,16 @@ def test_nearest_of_clustered_vectors(spark):
         want += [(q, r, int(i), int(scores[i])) for r, i in enumerate(order, 1)]
     got = vector_search.nearest(table, "vec_id", "v", F.col("vec_id") % 20 == 0)
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_nearest_of_very_long_vectors(spark):
+    random = np.random.default_rng(5)
+    vectors = [*random.normal(size=(30, 3)), *(1e6 * random.normal(size=(20, 3))), *[np.array([1e5, 1e5, 7.0])] * 3, np.array([1e15, -1.0, 0.5])]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    whole = [[int(np.floor(x * 1024)) for x in v] for v in vectors]
+    want = []
+    for q in range(0, len(vectors), 5):
+        scores = [(-min(2**63 - 1, max(-(2**63), sum(a * b for a, b in zip(whole[q], v, strict=True)))), i) for i, v in enumerate(whole) if i != q]
+        want += [(q, r, i, -s) for r, (s, i) in enumerate(sorted(scores)[:10], 1)]
+    got = vector_search.nearest(table, "vec_id", "v", F.col("vec_id") % 5 == 0)
+    assert sorted(map(tuple, got.collect())) == want
