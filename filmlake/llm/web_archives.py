@@ -2,8 +2,9 @@
 
 Pages are written as WARC records to files in which each record is a Zstandard
 frame by itself, so that a reader can start at any record. Pages are short and
-alike, so each file begins with a dictionary built from its own first records;
-it stands in a skippable frame, which readers without support for it pass over.
+alike, so a dictionary is built from records drawn at random from the whole table.
+Each file begins with it, in a skippable frame that readers without support for it
+pass over.
 Of pages with equal payloads, one is kept as a response and the others revisit it.
 
 Scale: every task writes files of its own in bounded memory. The manifest lists
@@ -32,9 +33,10 @@ from filmlake.sources.fs import shared_dir
 #: First bytes of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 DICTIONARY_BYTES = 64 * 1024
-#: Bytes of the records that the dictionary is built from, and of the records of one
-#: file. Training takes longer than compressing; more samples hardly help.
-SAMPLE_BYTES, FILE_BYTES = 1 << 20, 512 << 20
+#: Records that the dictionary is built from, about, and the greatest part of one.
+SAMPLES, SAMPLE_BYTES = 1000, 16 * 1024
+#: Bytes of the records of one file.
+FILE_BYTES = 512 << 20
 #: Bytes of records that a reader returns at a time.
 READ_BYTES = 8 << 20
 #: Smaller payloads are written again rather than referred to.
@@ -72,22 +74,12 @@ def dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def write_archive(records: Iterator[bytes], file: io.RawIOBase, file_bytes: int) -> int:
-    """Write records until the file has so many bytes before compression or there
-    are no more, and return their number."""
-    samples, size = [], 0
-    for one in records:
-        samples.append(one)
-        size += len(one)
-        if size >= min(SAMPLE_BYTES, file_bytes):
-            break
-    shared = dictionary(samples)
-    content = shared.as_bytes()
+def write_archive(records: Iterator[bytes], file: io.RawIOBase, file_bytes: int, content: bytes) -> int:
+    """Write a dictionary and then records until the file has so many bytes before
+    compression or there are no more, and return their number."""
     file.write(DICTIONARY_FRAME + len(content).to_bytes(4, "little") + content)
-    compressor = zstandard.ZstdCompressor(dict_data=shared)
-    for one in samples:
-        file.write(compressor.compress(one))
-    count = len(samples)
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content))
+    size = count = 0
     while size < file_bytes and (one := next(records, None)) is not None:
         file.write(compressor.compress(one))
         size, count = size + len(one), count + 1
@@ -111,7 +103,10 @@ def read_archive(file: io.RawIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def opened(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6] != "/" else path)
+    """The file system of a path and the place in it. Spark's scheme ``s3a`` is ``s3`` here."""
+    if path.startswith("file:/") and path[6] != "/":
+        path = path.replace("file:/", "file:///", 1)
+    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1) if path.startswith("s3a://") else path)
 
 
 def write_pages(pages: DataFrame, id: str, url: str, html: str, folder: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -131,6 +126,9 @@ def write_pages(pages: DataFrame, id: str, url: str, html: str, folder: str, *,
         F.col("id").cast("string"), "url", "payload", F.expr("CASE WHEN id <> first THEN CAST(first AS STRING) END").alias("refers_to")
     )
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    sample = pages.sample(SAMPLES / max(SAMPLES, pages.count()), seed=0)
+    sample = sample.select(F.col("id").cast("string"), "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload")).collect()
+    content = dictionary([record(r.id, r.url, bytes(r.payload), None, date) for r in sample]).as_bytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (
@@ -143,7 +141,7 @@ def write_pages(pages: DataFrame, id: str, url: str, html: str, folder: str, *,
             fs, place = opened(path)
             fs.create_dir(place.rpartition("/")[0], recursive=True)
             with fs.open_output_stream(place) as file:
-                count = write_archive(chain([first], rows), file, file_bytes)
+                count = write_archive(chain([first], rows), file, file_bytes, content)
             yield pd.DataFrame({"path": [path], "records": [count]})
 
     return staged(records.mapInPandas(write, "path string, records long"), "archive-manifest")
