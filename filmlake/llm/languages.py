@@ -2,9 +2,9 @@
 
 The kernel of two pieces of text counts the character n-grams of one to three
 characters that are present in both, over the geometric mean of how many each
-has. Labelled pieces are compared with a few landmark pieces only (Nyström's
-method), and kernel ridge regression fits one scorer per language against the
-rest on these similarities.
+has, as far as they occur in a few landmark pieces. Labelled pieces are compared
+with these landmarks only (Nyström's method), and kernel ridge regression fits
+one scorer per language against the rest on these similarities.
 
 A scorer is linear in the n-grams that a piece has, so landmarks and weights
 fold into one matrix of n-grams by languages. Texts are cut into pieces, and a
@@ -63,7 +63,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: list[str], languages: list[str]) -> LanguageModel:
-        """Fit on pieces of text with their languages."""
+        """Fit on pieces of text with their languages. Without any, the model
+        knows no language."""
+        if not texts:
+            return cls([], np.zeros(0, np.int32), 0, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
         names = sorted(set(languages))
         codes = [normalised(t) for t in texts]
         frequent = pd.Series(np.concatenate(codes)).value_counts().drop(32, errors="ignore").index[:LETTERS].to_numpy()
@@ -115,6 +118,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each whole text and a score from 0 to 1."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         total = np.zeros((len(texts), len(self.languages)))
         size = np.zeros(len(texts))
         for owners, pieces in _batches(texts):
@@ -148,8 +153,12 @@ def labelled_pieces(docs: DataFrame, id: str, text: str, language: str, sample:
     """A piece of text from each of at most ``sample`` documents per language,
     taken at random places of documents taken at random, whatever their size."""
     places = docs.where(F.col(language).isNotNull() & F.col(id).isNotNull()).select(id, language)
-    # The rank is cut off before the shuffle, so a frequent language is no burden.
-    first = Window.partitionBy(language).orderBy(F.xxhash64(F.lit("sample"), id), id)
+    # Of a frequent language, about twice the sample is left to be ranked. There
+    # are as few rates as there are scorers in the model.
+    rates = places.groupBy(language).agg(F.count(F.lit(1)).alias("in_language"))
+    draw = F.xxhash64(F.lit("sample"), id)
+    places = places.join(F.broadcast(rates), language).where(F.pmod(draw, "in_language") < 2 * sample)
+    first = Window.partitionBy(language).orderBy(draw, id)
     chosen = places.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample).select(id, "rank")
     length = F.when(F.col("rank") % 4 == 0, 60).otherwise(PIECE)  # some short ones, as there are short texts
     start = 1 + F.pmod(F.xxhash64(F.lit("place"), id), F.greatest(F.lit(1), F.char_length(text) - length))
@@ -157,11 +166,9 @@ def labelled_pieces(docs: DataFrame, id: str, text: str, language: str, sample:
 
 
 def fit_languages(docs: DataFrame, id: str, text: str, language: str) -> LanguageModel:
-    """Fit a model on a bounded sample of the documents with a language.
-    Raises ``ValueError`` if there is none."""
+    """Fit a model on a bounded sample of the documents with a language. If there
+    are none with letters, the model knows no language, and finds ``und`` for every text."""
     rows = labelled_pieces(docs, id, text, language).where(F.col("text").rlike(r"\p{L}")).collect()
-    if not rows:
-        raise ValueError("there is no labelled text to learn languages from")
     return LanguageModel.fit([r[0] for r in rows], [r[1] for r in rows])
 
 

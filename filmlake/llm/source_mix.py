@@ -95,6 +95,9 @@ def mix_sources(
     is a source like any other. Null texts have no size. When a source has no more
     blocks, its slots stay empty and the others go on, so no row is lost. Rows with
     equal ids may stand in either order."""
+    # Numbered, so that no column of the table has the name of one made here.
+    kept = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    docs, id, source, text = docs.toDF(*kept.values()), kept[id], kept[source], kept[text]
     size = F.coalesce(F.char_length(text), F.lit(0)).cast("long")
     group, weight = F.col(source), F.pow(F.greatest(F.lit(1), F.sum("_size")), F.lit(FLATTENING))
     if weights is not None:
@@ -133,7 +136,8 @@ def mix_sources(
     placed = placed.join(ranges, F.col("mix_group").eqNullSafe(F.col("_g")) & (F.col("_range") == F.col("_r")))
     block = F.floor((F.col("_before") + F.col("_start")) / block_chars) - F.floor(F.col("_before") / block_chars)
     placed = placed.withColumn("mix_slot", F.element_at("_slots", (block + 1).cast("int")))
-    return placed.drop("_size", "_range", "_start", "_g", "_r", "_before", "_slots")
+    added = ["mix_group", "mix_slot", "mix_key"]
+    return placed.select(*(F.col(n).alias(c) for c, n in kept.items() if c not in added), *added)
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -68,6 +69,32 @@ def test_language_of_odd_texts():
     assert all(0 <= s <= 1 for s in scores)
 
 
+def test_languages_without_labels(spark, documents, scratch_dir):
+    for name, docs in {"unlabelled": documents.withColumn("lang", F.lit(None).cast("string")), "none": documents.where("false")}.items():
+        docs.write.parquet(f"{scratch_dir}/{name}/documents.parquet")
+        found = languages.document_languages(spark, f"{scratch_dir}/{name}").collect()
+        assert len(found) == docs.count()
+        assert {(r.lang_pred, r.score) for r in found} <= {("und", 0.0)}
+
+
+def test_kernel_of_an_explicit_matrix():
+    """Scores equal ridge regression on a kernel matrix worked out pair by pair."""
+    source = random.Random(1)
+    texts = [" ".join(source.choices(words, k=12)) for words in (["the", "man", "sea", "was"], ["der", "mann", "meer", "war"]) for _ in range(12)]
+    model = languages.LanguageModel.fit(texts, ["en"] * 12 + ["de"] * 12)
+
+    def grams(text):
+        text = f" {text} "
+        return {text[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)}
+
+    sets = [grams(t) for t in texts]  # every text is a landmark
+    kernel = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets])
+    targets = np.array([[-1.0, 1.0]] * 12 + [[1.0, -1.0]] * 12)
+    left = kernel.T @ kernel * 2 + languages.RIDGE * 24 * (kernel + 1e-6 * np.eye(24))
+    want = kernel @ np.linalg.solve(left, kernel.T @ targets * 2)
+    assert np.allclose(model.scores([languages.normalised(t) for t in texts]), want, atol=1e-3)
+
+
 def test_schedule_keeps_release_times_and_deadlines():
     for weights in ([1], [5, 3, 2], [0.7, *[0.01] * 30], [1] * 900, [199, *[1] * 199], [9.5, *[3] * 19]):
         shares = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
@@ -98,3 +125,11 @@ def test_mix_meets_its_weights(spark):
     for n in (500, 1000, 2000):  # ten documents in a block, one slot for the rest
         assert abs(order[:n].count("a") - 0.75 * n) <= 30
     assert source_mix.mix_sources(docs.where("false"), "doc_id", "source", "text").isEmpty()
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["_g", "_r", "_before", "_slots", "_size", "_range", "_source", "_block", "c0", "mix_slot"]
+    docs = spark.range(20).selectExpr("id AS doc_id", "'s' AS source", "'text' AS text", *(f"id + {i} AS {n}" for i, n in enumerate(names)))
+    mixed = source_mix.mix_sources(docs, "doc_id", "source", "text")
+    assert set(mixed.columns) == {*docs.columns, "mix_group", "mix_key"}
+    assert mixed.drop("mix_slot", "mix_group", "mix_key").exceptAll(docs.drop("mix_slot")).isEmpty()
