@@ -28,9 +28,10 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Drop documents without any text in a language: null texts and those with
     no letter. A missing ``lang`` is filled in with the one found. If no document
     has a language to learn from, all with letters stay as they are."""
-    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+    model = fit_languages(docs, "doc_id", "text", "lang")
+    if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", predicted(fit_languages(docs, "doc_id", "text", "lang"), spark)(F.col("text")))
+    found = docs.withColumn("_found", predicted(model, spark)(F.col("text")))
     found = found.where(F.col("_found.lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found")
 
