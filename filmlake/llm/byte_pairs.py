@@ -23,6 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ ASCII_SPACE = b" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
 REMEMBERED, REMEMBERED_BYTES = 200_000, 40
 #: Fragments in memory at a time, but for what a task remembers.
 FRAGMENTS = 100_000
+#: Texts whose ids a worker holds and sends back at a time.
+TEXTS = 500
 #: Longer words are merged one by one.
 LONG_WORD = 100
 
@@ -234,10 +237,14 @@ def encoded(text: Column, spark: SparkSession, path: str) -> Column:
     """The ids of a text column as an array; of a null text, none."""
     tokenizer = _tokenizer(spark, path)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         one = tokenizer()
-        return pd.Series(one.encode(t or "" for t in texts), dtype=object)
+        for texts in batches:
+            for i in range(0, len(texts), TEXTS):
+                ids = one.encode(t or "" for t in texts.slice(i, TEXTS).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
     return encode.asNondeterministic()(text)  # so that it runs once, however often its ids are used
 
