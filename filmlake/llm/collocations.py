@@ -7,11 +7,11 @@ often each extension occurs, how often each prefix does, and the most frequent
 extension of a phrase on either side, which may make the phrase redundant.
 
 No phrase occurs more often than its parts. So words are counted first, then pairs
-of frequent words, then all longer phrases in which every pair is frequent. What is
-frequent is sent to the tasks as a bitmap of fixed size: two phrases may share a bit,
+of frequent words, then phrases of three words in which both pairs are frequent, and so
+on. What is frequent is sent to the tasks as a bitmap of fixed size: two phrases may share a bit,
 so it lets some rare phrases through, and never holds a frequent one back.
 
-Scale: three passes over the texts, each with one shuffle of counts that are added up
+Scale: one pass over the texts for each number of words, with one shuffle of counts that are added up
 before and after it. The words after a frequent prefix are spread over all tasks.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,22 @@ from filmlake.llm.tables import corpus_table, staged
 END = b"\xff"
 #: Ends of pieces are marked, capital letters of ASCII made small, tabs made spaces.
 CHARACTERS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
-#: Bytes of text counted at a time, and the binary logarithm of the bits in the bitmap.
-CHUNK_BYTES, BITS = 6 << 20, 26
+#: Bytes of text counted at a time, and of those whose words are apart in memory.
+CHUNK_BYTES, SPLIT_BYTES = 12 << 20, 1 << 20
+#: Binary logarithm of the bits in the bitmap.
+BITS = 26
 SEED = 42  # of Spark's xxhash64
 
 
+def pieces(data: bytes, size: int) -> Iterator[bytes]:
+    """Parts of a text of at least so many bytes, cut where a piece ends."""
+    start = 0
+    while start < len(data):
+        end = data.find(END, start + size) + 1 or len(data)
+        yield data[start:end]
+        start = end
+
+
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language, joined until they have some size. Long ones are cut
     between pieces."""
@@ -45,11 +57,9 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     size = 0
     for batch in batches:
         for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            data, start = text.encode().translate(CHARACTERS) + END, 0
-            while start < len(data):
-                end = data.find(END, start + CHUNK_BYTES) + 1 or len(data)
-                waiting[language] += data[start:end]
-                size, start = size + end - start, end
+            for piece in pieces(text.encode().translate(CHARACTERS) + END, CHUNK_BYTES):
+                waiting[language] += piece
+                size += len(piece)
                 if size >= CHUNK_BYTES:
                     largest = max(waiting, key=lambda k: len(waiting[k]))
                     size -= len(waiting[largest])
@@ -57,6 +67,16 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((language, bytes(data)) for language, data in waiting.items())
 
 
+def numbered(data: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """The words of a text by number, and what the numbers stand for. Number 0 ends
+    a piece."""
+    ids: defaultdict[bytes, int] = defaultdict()
+    ids.default_factory = ids.__len__
+    ids[END]  # takes the number
+    word = [np.fromiter(map(ids.__getitem__, some.replace(END, b" \xff ").split()), np.int32) for some in pieces(data, SPLIT_BYTES)]
+    return np.concatenate(word), list(ids)
+
+
 def possible_starts(word: np.ndarray, words: list[bytes], language: str, size: int, frequent: np.ndarray | None) -> np.ndarray:
     """Whether a phrase of so many words that the bitmap has starts at each place of
     a text, and at its end. ``word`` numbers the words, and 0 ends a piece."""
@@ -73,59 +93,44 @@ def possible_starts(word: np.ndarray, words: list[bytes], language: str, size: i
     return np.r_[found, np.zeros(len(word) + 1 - len(found), bool)]
 
 
-def counted_stripes(lengths: range, known: int, frequent: Broadcast | None):
-    """Count the phrases of some lengths. Each row is a stripe: a prefix, and the
-    words after it with their numbers. If there is a bitmap, only phrases count all
-    of whose parts of ``known`` words are in it."""
+def counted_stripes(length: int, frequent: Broadcast | None):
+    """Count the phrases of so many words. Each row is a stripe: a prefix, and the
+    words after it with their numbers. If there is a bitmap, only phrases count whose
+    first and last words, all but one, are in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, data in chunks(batches):
-            ids: defaultdict[bytes, int] = defaultdict()
-            ids.default_factory = ids.__len__
-            ids[END]  # is number 0
-            tokens = data.replace(END, b" \xff ").split()
-            word = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
-            words = pa.array([b"", *list(ids)[1:]], pa.binary()).cast(pa.string())
-            starts = possible_starts(word, list(ids), language, known, frequent and frequent.value)
-            at = np.flatnonzero(starts)
-            for j in range(1, lengths[0] - known + 1):
-                at = at[starts[at + j]]
-            prefix = np.zeros(len(at), np.int64)
-            for j in range(lengths[0] - 1):
-                prefix = np.unique(prefix * len(ids) + word[at + j], return_inverse=True)[1]
-            for length in lengths:
-                if not len(at):
-                    break
-                code, first, phrase, n = np.unique(
-                    prefix * len(ids) + word[at + length - 1], return_index=True, return_inverse=True, return_counts=True
-                )
-                stripes = np.flatnonzero(np.diff(code // len(ids), prepend=-1))
-                texts = [b" ".join(tokens[i : i + length - 1]).decode() for i in at[first[stripes]].tolist()]
-                ends = pa.array(np.r_[stripes, len(code)], pa.int32())
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "language": pa.array([language] * len(stripes), pa.string()),
-                        "prefix": pa.array(texts, pa.string()),
-                        "next": pa.ListArray.from_arrays(ends, words.take(pa.array(code % len(ids)))),
-                        "n": pa.ListArray.from_arrays(ends, pa.array(n, pa.int64())),
-                    }
-                )
-                further = starts[at + length - known + 1]
-                at, prefix = at[further], phrase[further]
+            word, words = numbered(data)
+            starts = possible_starts(word, words, language, max(1, length - 1), frequent and frequent.value)
+            at = np.flatnonzero(starts[:-1] & starts[1:] if length > 1 else starts)
+            if not len(at):
+                continue
+            prefix = word[at].astype(np.int64) if length > 1 else np.zeros(len(at), np.int64)
+            for j in range(1, length - 1):
+                prefix = np.unique(prefix * len(words) + word[at + j], return_inverse=True)[1]
+            code, first, n = np.unique(prefix * len(words) + word[at + length - 1], return_index=True, return_counts=True)
+            stripes = np.flatnonzero(np.diff(code // len(words), prepend=-1))
+            texts = [b" ".join([words[w] for w in word[i : i + length - 1]]).decode() for i in at[first[stripes]].tolist()]
+            ends = pa.array(np.r_[stripes, len(code)], pa.int32())
+            names = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
+            columns = {
+                "language": pa.array([language] * len(stripes), pa.string()),
+                "prefix": pa.array(texts, pa.string()),
+                "next": pa.ListArray.from_arrays(ends, names.take(pa.array(code % len(words)))),
+                "n": pa.ListArray.from_arrays(ends, pa.array(n, pa.int64())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def merged_stripes(texts: DataFrame, lengths: range, known: int = 1, frequent: Broadcast | None = None) -> DataFrame:
-    """The entries of all stripes: ``language``, ``prefix``, the ``phrase`` that
-    extends it by a word, and how often that occurs."""
-    stripes = texts.mapInArrow(
-        counted_stripes(lengths, known, frequent), "language string, prefix string, next array<string>, n array<long>"
-    )
+def merged_stripes(texts: DataFrame, length: int, frequent: Broadcast | None = None) -> DataFrame:
+    """The entries of all stripes: ``language``, the ``phrase`` made of a prefix and
+    a word after it, and how often that occurs."""
+    stripes = texts.mapInArrow(counted_stripes(length, frequent), "language string, prefix string, next array<string>, n array<long>")
     entries = stripes.select("language", "prefix", F.explode(F.arrays_zip("next", "n")).alias("entry"))
-    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    merged = entries.groupBy("language", "prefix", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
-    return merged.select("language", "prefix", phrase.alias("phrase"), "n")
+    phrase = F.ltrim(F.concat("prefix", F.lit(" "), "entry.next"))
+    return entries.groupBy("language", phrase.alias("phrase")).agg(F.sum("entry.n").alias("n"))
 
 
 def bitmap(phrases: DataFrame) -> Broadcast:
@@ -168,18 +173,18 @@ def collocations(
     Null texts have no words, and a null language is ``und``. Repeated rows count
     each time; other columns are ignored."""
     texts = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(language), F.lit("und")), text)
-    words = staged(merged_stripes(texts, range(1, 2)), "word-counts")
+    words = staged(merged_stripes(texts, 1), "word-counts")
     totals = staged(words.groupBy("language").agg(F.sum("n").alias("all_words")), "word-totals")
     frequent = [words.where(F.col("n") >= min_count)]
-    for known, lengths in ((1, range(2, 3)), (2, range(3, max_words + 1))):
-        entries = merged_stripes(texts, lengths, known, bitmap(frequent[-1]))
+    for length in range(2, max_words + 1):
+        entries = merged_stripes(texts, length, bitmap(frequent[-1]))
         frequent.append(staged(entries.where(F.col("n") >= min_count), "phrase-counts"))
-    words, pairs, longer = frequent
-    phrases = pairs.unionByName(longer)
+    words, *phrases = frequent
+    phrases = reduce(DataFrame.unionByName, phrases)
 
     # A phrase is redundant if its most frequent extension, by a word on either side, is as frequent.
-    shorter = F.array("prefix", F.substr(F.col("phrase"), F.instr("phrase", " ") + 1))
-    extensions = longer.select("language", F.explode(shorter).alias("phrase"), "n").groupBy("language", "phrase").agg(F.max("n").alias("extended"))
+    shorter = F.array(F.regexp_replace("phrase", " [^ ]*$", ""), F.substr(F.col("phrase"), F.instr("phrase", " ") + 1))
+    extensions = phrases.select("language", F.explode(shorter).alias("phrase"), "n").groupBy("language", "phrase").agg(F.max("n").alias("extended"))
     kept = phrases.join(extensions, ["language", "phrase"], "left").where(
         F.coalesce(F.lit(100) * F.col("extended") < F.col("n") * redundant_percent, F.lit(True))
     )

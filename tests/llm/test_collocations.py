@@ -39,6 +39,7 @@ def brute(rows, min_count, percent, top, max_words=5):
 @pytest.mark.parametrize("percent", [100, 60])
 def test_phrases_equal_brute_force(spark, monkeypatch, percent):
     monkeypatch.setattr(collocations, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(collocations, "SPLIT_BYTES", 500)
     source = random.Random(4)
     parts = ["New York City", "the", "of", "The", "a\tb", "État", "É", "x.", "end,", "no\nway", "\x1c", "one two three four five six", " ", "日本"]
     rows = [(" ".join(source.choices(parts, k=source.randrange(60))), source.choice(["en", "en", "fr", None])) for _ in range(400)]
