@@ -52,12 +52,16 @@ def movies_clean(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return spark.read.parquet(write_table(catalogue(spark, folder), root, "movies_clean"))
 
 
+def dumps_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the dumps in a folder, which changes when one of them does."""
+    names = ["title_basics", "title_ratings", "title_principals", "name_basics", "title_akas"]
+    return files_digest(spark, [locate_dump(spark, folder, n) for n in names if n != "title_akas" or dump_exists(spark, folder, n)])
+
+
 def saved_catalogue(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue as saved from the same dumps before; it is built and saved
     only if there is none, or a dump has changed since."""
-    names = ["title_basics", "title_ratings", "title_principals", "name_basics", "title_akas"]
-    dumps = [locate_dump(spark, folder, n) for n in names if n != "title_akas" or dump_exists(spark, folder, n)]
-    root = f"{output_root(spark, out_dir)}/saved/{files_digest(spark, dumps)}"
+    root = f"{output_root(spark, out_dir)}/saved/{dumps_digest(spark, folder)}"
     if current_version(spark, root, "movies_clean") is None:
         write_table(catalogue(spark, folder), root, "movies_clean")
     return read_table(spark, root, "movies_clean")

@@ -20,9 +20,13 @@ feed value changed. For those titles only, the batch
 3. adds the new rows and subtracts the old rows per (year, genre), upserting
    only the groups that changed; groups left without titles are deleted.
 
-Titles and groups whose values stay the same are not written again. Every read inside a batch sees the tables as they stood before it,
-so a batch replayed after a restart writes exactly what it wrote the first
-time, and the stream's checkpoint resumes at the first uncommitted batch.
+Titles and groups whose values stay the same are not written again. Every read
+inside a batch sees the tables as they stood before it, so a batch replayed after
+a restart writes exactly what it wrote the first time, and the stream's checkpoint
+resumes at the first uncommitted batch.
+
+The state belongs to the dumps it was built from: when one of them is replaced, the
+next run starts over from the new ones and reads the whole feed again.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators import catalogue as cat
-from filmlake.plans.catalogue import read_inputs
+from filmlake.plans.catalogue import dumps_digest, read_inputs
 from filmlake.plans.feed import stream_dir
 from filmlake.sources import current_version, keyed_log, read_dump, write_table
 from filmlake.streaming import ratings_feed as rf
@@ -80,7 +84,7 @@ def published_agg(state: DataFrame) -> DataFrame:
     ).orderBy("year", "genre")
 
 
-def _by_title(df: DataFrame) -> DataFrame:
+def by_title(df: DataFrame) -> DataFrame:
     """Rows range-partitioned and sorted by title id, so every Parquet row
     group covers a narrow id range and an id filter can skip most of them."""
     return df.repartitionByRange("tconst").sortWithinPartitions("tconst")
@@ -89,6 +93,9 @@ def _by_title(df: DataFrame) -> DataFrame:
 class IncrementalCatalogue:
     """State and batch logic of the incremental catalogue for one dump folder."""
 
+    job = "catalogue_incremental"
+    base_tables = BASE_TABLES
+
     def __init__(
         self,
         spark: SparkSession,
@@ -99,14 +106,14 @@ class IncrementalCatalogue:
         self.spark = spark
         self.snapshot_every = snapshot_every
         self.folder = folder
-        self.dir = stream_dir(spark, folder, "catalogue_incremental", out_dir)
+        self.dir = f"{stream_dir(spark, folder, self.job, out_dir)}/{dumps_digest(spark, folder)}"
         self.base = f"{self.dir}/base"
         self.catalogue_log = f"{self.dir}/movies_clean_log"
         self.agg_log = f"{self.dir}/agg_state_log"
         self.latest_log = f"{self.dir}/ratings_latest"
 
     def base_ready(self) -> bool:
-        return all(current_version(self.spark, self.base, t) is not None for t in BASE_TABLES)
+        return all(current_version(self.spark, self.base, t) is not None for t in self.base_tables)
 
     def build_base(self) -> None:
         """Write the three base tables (only when they are not all committed)."""
@@ -115,9 +122,9 @@ class IncrementalCatalogue:
         i = read_inputs(self.spark, self.folder)
         movies = cat.movie_titles(i["basics"])
         attrs = cat.attach_attributes(movies, i["principals"], i["names"], i["akas"])
-        attrs = self.spark.read.parquet(write_table(_by_title(attrs), self.base, "title_attrs"))
+        attrs = self.spark.read.parquet(write_table(by_title(attrs), self.base, "title_attrs"))
         clean = cat.finish_catalogue(cat.attach_ratings(attrs, i["ratings"]))
-        clean = self.spark.read.parquet(write_table(_by_title(clean), self.base, "movies_clean"))
+        clean = self.spark.read.parquet(write_table(by_title(clean), self.base, "movies_clean"))
         write_table(agg_state_of(clean), self.base, "agg_state")
 
     def _base(self, name: str) -> DataFrame:
@@ -168,6 +175,21 @@ class IncrementalCatalogue:
             attrs = self._base("title_attrs").join(touched.select("tconst"), "tconst", "left_semi")
             new_rows = keep(cat.finish_catalogue(cat.attach_ratings(attrs, merged)))
             old_rows = keep(self.catalogue(before=batch_id).join(touched.select("tconst"), "tconst", "left_semi"))
+            self.replace_rows(old_rows, new_rows, batch_id)
+        finally:
+            for frame in cached:
+                frame.unpersist()
+
+    def replace_rows(self, old_rows: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
+        """Put new catalogue rows of some titles in place of the old ones, and change
+        the sums of the groups that differ."""
+        cached = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            cached.append(df.persist())
+            return df
+
+        try:
             # Titles whose rows stay as they are need no update.
             either = new_rows.exceptAll(old_rows).unionByName(old_rows.exceptAll(new_rows))
             differ = keep(either.select("tconst").distinct())
