@@ -16,7 +16,8 @@ from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
 from filmlake.operators import periods
 from filmlake.plans.catalogue import output_root, read_inputs
-from filmlake.sources import read_table, write_table
+from filmlake.sources import read_table
+from filmlake.sources.tables import checkpoint_table
 
 DERIVED_TABLES = ("movies_clean", "agg_year_genre", "agg_decade_genre", "collabs_edges")
 
@@ -29,28 +30,33 @@ def _audit(stage: str, df: DataFrame, titles: bool) -> DataFrame:
     )
 
 
-def prep_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write ``movies_clean``, ``agg_year_genre``,
-    ``agg_decade_genre`` and ``collabs_edges`` from the dumps in ``folder``,
-    and return the stage audit (stage, rows, titles). Works without the
-    alternative-titles dump; a rerun on the same dumps gives the same tables
-    and counts."""
-    root = output_root(spark, out_dir)
+def write_derived_tables(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    """Write the four derived tables, and return them with the movies that pass the
+    type and year filters, as ``year_filter``. Works without the
+    alternative-titles dump."""
     i = read_inputs(spark, folder)
-
-    typed = spark.read.parquet(write_table(cat.movie_titles(i["basics"]), root, "stage_movie_titles"))
+    typed = checkpoint_table(cat.movie_titles(i["basics"]), root, "stage_movie_titles")
     # Stored once, because the credits and alternative titles are each cut to
     # the retained movies and the catalogue itself starts from them.
-    voted = spark.read.parquet(write_table(cat.attach_ratings(typed, i["ratings"]), root, "stage_retained_movies"))
-    clean = spark.read.parquet(
-        write_table(cat.attach_people_and_locales(voted, i["principals"], i["names"], i["akas"]), root, "movies_clean")
-    )
-    year = spark.read.parquet(write_table(periods.agg_year_genre(clean), root, "agg_year_genre"))
-    decade = spark.read.parquet(write_table(periods.agg_decade_genre(clean), root, "agg_decade_genre"))
-    titles = voted.select("tconst")
-    edges = spark.read.parquet(
-        write_table(co.collab_edges(titles, i["principals"], i["names"]), root, "collabs_edges")
-    )
+    voted = checkpoint_table(cat.attach_ratings(typed, i["ratings"]), root, "stage_retained_movies")
+    clean = cat.attach_people_and_locales(voted, i["principals"], i["names"], i["akas"])
+    clean = checkpoint_table(clean, root, "movies_clean")
+    edges = co.collab_edges(voted.select("tconst"), i["principals"], i["names"])
+    return {
+        "year_filter": typed,
+        "movies_clean": clean,
+        "agg_year_genre": checkpoint_table(periods.agg_year_genre(clean), root, "agg_year_genre"),
+        "agg_decade_genre": checkpoint_table(periods.agg_decade_genre(clean), root, "agg_decade_genre"),
+        "collabs_edges": checkpoint_table(edges, root, "collabs_edges"),
+    }
+
+
+def prep_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``movies_clean``, ``agg_year_genre``,
+    ``agg_decade_genre`` and ``collabs_edges`` from the dumps in ``folder``,
+    and return the stage audit (stage, rows, titles). A rerun on the same dumps
+    gives the same tables and counts."""
+    typed, clean, year, decade, edges = write_derived_tables(spark, folder, output_root(spark, out_dir)).values()
     parts = [
         typed.agg(F.lit("year_filter").alias("stage"), F.count(F.lit(1)).cast("bigint").alias("rows"),
                   F.lit(None).cast("bigint").alias("titles")),

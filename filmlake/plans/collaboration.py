@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
 from filmlake.plans.catalogue import output_root, read_inputs
-from filmlake.sources import export_csv, read_dump, read_table, write_table
+from filmlake.sources import read_dump, read_table, write_table
+from filmlake.sources.export import export_records
 
 PAIR_EXPORT_NAMES = {"director": "Director", "actor": "Actor", "films": "Films together"}
 
@@ -101,12 +102,12 @@ def collaboration_report(
 ) -> dict[str, DataFrame]:
     """The network page for one setting: capped pairs written once, then graph
     size and top pairs from them, and every capped pair exported as CSV with
-    display names. No pairs left gives empty tables and a header-only export."""
+    display names. No pairs left gives empty tables and no file."""
     root = output_root(spark, out_dir)
     capped = spark.read.parquet(
         write_table(co.pairs_capped(_pairs(spark, folder, min_films), max_people), root, "collab_pairs")
     )
-    export_csv(capped, f"{root}/exports/collaboration_pairs", PAIR_EXPORT_NAMES)
+    export_records(capped, f"{root}/exports/collaboration_pairs.csv", PAIR_EXPORT_NAMES)
     return {
         "collab_pairs_capped": capped,
         "collab_graph_size": co.graph_size(co.graph_edges(capped)),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake.operators import heatmap as hm
 from filmlake.operators import periods
 from filmlake.plans.catalogue import catalogue, output_root
-from filmlake.sources import export_csv, shared_dir
+from filmlake.sources import shared_dir
+from filmlake.sources.export import csv_record, write_records
 from filmlake.sources.tables import checkpoint_table
 
 NORMALIZED_FOCUS = ("Drama", "Comedy", "Horror", "Western")
@@ -59,7 +61,7 @@ def export_heatmap(
     normalize: bool = False,
 ) -> str:
     """Write the matrix as CSV: the period column, then one column per genre."""
-    return write_matrix(spark, period_source(spark, folder, grain, measure), focus, normalize, out_dir)
+    return write_matrix(spark, period_source(spark, folder, grain, measure), focus, normalize, out_dir)[0]
 
 
 def genre_heatmap_normalized_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -70,15 +72,22 @@ def genre_heatmap_normalized_year(spark: SparkSession, folder: str, out_dir: str
     return hm.heatmap_long(source, normalize=True)
 
 
+def matrix_name(source: hm.HeatmapSource, normalize: bool) -> str:
+    return f"genre_heatmap_{source.period}_{'norm_' * normalize}{'count' if source.measure == 'count' else 'avg'}.csv"
+
+
 def write_matrix(
     spark: SparkSession, source: hm.HeatmapSource, focus: tuple[str, ...], normalize: bool, out_dir: str | None
-) -> str:
-    wide = hm.heatmap_wide(source, focus, normalize)
-    name = f"genre_heatmap_{source.period}_{'norm_' * normalize}{'count' if source.measure == 'count' else 'avg'}.csv"
-    path = f"{output_root(spark, out_dir)}/exports/{name}"
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        return export_csv(wide, path, single_part=True)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
+) -> tuple[str, list[str], DataFrame]:
+    """Write the matrix as one CSV file, in place of an earlier one: its path, the
+    names in its header and its records."""
+    cells = hm.heatmap_long(source, focus, normalize)
+    row = F.array_sort(F.collect_list(F.struct("genre", "value")))
+    rows = cells.groupBy(source.period).agg(row.alias("row")).select(source.period, "row.value")
+    genres = [r[0] for r in cells.select("genre").distinct().orderBy("genre").collect()]  # the header's names
+    values = F.array_join(F.transform("value", lambda v: v.cast("string")), ",")
+    records = rows.select(F.col(source.period).alias("line"), F.concat_ws(",", source.period, values).alias("record"))
+    header = [source.period, *genres]
+    path = f"{output_root(spark, out_dir)}/exports/{matrix_name(source, normalize)}"
+    written = write_records(spark.range(1).select(csv_record([F.lit(n) for n in header])).first()[0], records, path)
+    return path, header, written

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.operators import filters as flt
 from filmlake.operators import overview as ov
 from filmlake.plans.catalogue import catalogue, movies_clean, output_root, saved_catalogue
-from filmlake.sources import export_csv, write_table
+from filmlake.sources import write_table
+from filmlake.sources.export import export_records
 
+TOP_FIELDS = ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"]
 ALL_FILTERS = flt.FilterSpec(
     year_range=(1990, 2025),
     min_votes=10,
@@ -89,36 +91,36 @@ def filter_genres(
     )
 
 
-def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.overview_kpis(filtered_movies(spark, folder))
+def overview_kpis(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.overview_kpis(filtered_movies(spark, folder, spec))
 
 
-def movies_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.movies_per_year(filtered_movies(spark, folder))
+def movies_per_year(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.movies_per_year(filtered_movies(spark, folder, spec))
 
 
-def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.rating_by_genre(filtered_movies(spark, folder))
+def rating_by_genre(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.rating_by_genre(filtered_movies(spark, folder, spec))
 
 
-def top_genres(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.top_genres(filtered_movies(spark, folder))
+def top_genres(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.top_genres(filtered_movies(spark, folder, spec))
 
 
-def top_movies(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.top_movies(filtered_movies(spark, folder))
+def top_movies(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.top_movies(filtered_movies(spark, folder, spec))
 
 
-def browse_table(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.browse_table(filtered_movies(spark, folder))
+def browse_table(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.browse_table(filtered_movies(spark, folder, spec))
 
 
-def runtime_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.runtime_rating_sample(filtered_movies(spark, folder))
+def runtime_rating_sample(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.runtime_rating_sample(filtered_movies(spark, folder, spec))
 
 
-def top_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return ov.top_movies_by_genre(filtered_movies(spark, folder))
+def top_movies_by_genre(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
+    return ov.top_movies_by_genre(filtered_movies(spark, folder, spec))
 
 
 def overview_outputs(
@@ -137,17 +139,8 @@ def overview_outputs(
     d = spark.read.parquet(write_table((spec or flt.FilterSpec()).apply(saved_catalogue(spark, folder, out_dir)), root, "filtered_movies"))
     top = ov.top_movies(d)
     browse = ov.browse_table(d)
-    export_csv(
-        top,
-        f"{root}/exports/top_movies",
-        ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"],
-        single_part=True,
-    )
-    export_csv(
-        browse,
-        f"{root}/exports/filtered_table",
-        ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director", "tconst"],
-    )
+    export_records(top, f"{root}/exports/top_movies.csv", {c: c for c in TOP_FIELDS}, line="rank")
+    export_records(browse, f"{root}/exports/filtered_table.csv", {c: c for c in [*TOP_FIELDS, "tconst"]})
     return {
         "overview_kpis": ov.overview_kpis(d),
         "movies_per_year": ov.movies_per_year(d),

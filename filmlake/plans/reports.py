@@ -1,23 +1,27 @@
 """Report jobs: each writes a CSV file as a user downloads it, and returns what
 the file holds. A report without rows has no file.
 
-Files go to ``<out_dir>/exports``; an earlier one of the same name stays.
+Files go to ``<out_dir>/exports``, each in place of an earlier one of its name.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmlake.operators import collaboration as co
 from filmlake.operators import heatmap as hm
 from filmlake.operators import overview as ov
+from filmlake.operators import recommend as rec
 from filmlake.operators.filters import FilterSpec
-from filmlake.plans import collaboration, heatmap, overview, recommend
+from filmlake.plans import build, collaboration, heatmap, overview, recommend
 from filmlake.plans.catalogue import output_root
 from filmlake.sources import write_table
 from filmlake.sources.export import export_records
+from filmlake.sources.tables import checkpoint_table
 
-MOVIE_FIELDS = ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"]
 RECENT_DRAMAS = FilterSpec(
     year_range=(2000, 2020),
     min_votes=100,
@@ -35,19 +39,21 @@ def top_movies_export(
     ``record``."""
     top = ov.top_movies(overview.filtered_movies(spark, folder, spec))
     path = f"{output_root(spark, out_dir)}/exports/top_movies.csv"
-    return export_records(top, path, {c: c for c in MOVIE_FIELDS}, line="rank")
+    return export_records(top, path, {c: c for c in overview.TOP_FIELDS}, line="rank")
 
 
 def recommendations_export(spark: SparkSession, folder: str, out_dir: str | None = None, **settings) -> DataFrame:
     """Write the recommendations for a movie to ``recommendations_knn.csv``, with
     similarities to six places. Returns ``rank`` and ``record`` of every record
     after the header. ``settings`` are those of ``recommend_similar``."""
-    found = recommend.recommend_similar(spark, folder, **settings)
+    records = write_recommendations(recommend.recommend_similar(spark, folder, **settings), output_root(spark, out_dir))
+    return records.where("line > 0").select(F.col("line").alias("rank"), "record")
+
+
+def write_recommendations(found: DataFrame, root: str) -> DataFrame:
     places = F.bround("similarity", 6).cast("decimal(38,6)").cast("string")
     found = found.withColumn("similarity", F.regexp_replace(places, r"(\.\d+?)0+$", "$1"))
-    path = f"{output_root(spark, out_dir)}/exports/recommendations_knn.csv"
-    records = export_records(found, path, recommend.RECOMMENDATION_EXPORT, line="rank")
-    return records.where("line > 0").select(F.col("line").alias("rank"), "record")
+    return export_records(found, f"{root}/exports/recommendations_knn.csv", recommend.RECOMMENDATION_EXPORT, line="rank")
 
 
 def collab_pairs_export(
@@ -110,3 +116,32 @@ def overview_report(
         )
         .unionByName(genres.select(F.lit("top_genres").alias("section"), F.col("genre").alias("label"), F.col("avg_rating").alias("value")))
     )
+
+
+def publish_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the derived tables once and write every report from them, with default
+    settings. Returns each ``file`` with the number of its ``fields`` and, after the
+    header, ``records``. A report without records has no file and no row."""
+    root = output_root(spark, out_dir)
+    build.write_derived_tables(spark, folder, root)
+    tables = {name: build.derived_table(spark, name, root) for name in build.DERIVED_TABLES}
+    movies = checkpoint_table(FilterSpec().apply(tables["movies_clean"]), root, "filtered_movies")
+    pairs = co.pairs_capped(co.pair_counts(tables["collabs_edges"]))
+    found = recommend.recommended(rec.rec_pool(tables["movies_clean"]))
+    top, browse = overview.TOP_FIELDS, [*overview.TOP_FIELDS, "tconst"]
+    written = {
+        "top_movies.csv": (len(top), export_records(ov.top_movies(movies), f"{root}/exports/top_movies.csv", {c: c for c in top}, line="rank")),
+        "filtered_table.csv": (len(browse), export_records(ov.browse_table(movies), f"{root}/exports/filtered_table.csv", {c: c for c in browse})),
+        "recommendations_knn.csv": (len(recommend.RECOMMENDATION_EXPORT), write_recommendations(found, root)),
+        "collaboration_pairs.csv": (
+            len(collaboration.PAIR_EXPORT_NAMES),
+            export_records(pairs, f"{root}/exports/collaboration_pairs.csv", collaboration.PAIR_EXPORT_NAMES),
+        ),
+    }
+    for grain, measure, normalize in product(("decade", "year"), ("count", "avg_rating"), (False, True)):
+        source = hm.select_source(tables["agg_year_genre"], tables["agg_decade_genre"], grain, measure)
+        if not source.table.isEmpty():
+            _, header, records = heatmap.write_matrix(spark, source, (), normalize, root)
+            written[heatmap.matrix_name(source, normalize)] = len(header), records
+    counts = [(name, fields, records.count() - 1) for name, (fields, records) in written.items()]
+    return spark.createDataFrame([c for c in counts if c[2] > 0], "file string, fields bigint, records bigint")

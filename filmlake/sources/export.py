@@ -2,18 +2,19 @@
 
 The writer keeps text exactly: leading and trailing spaces survive, an empty
 string stays distinguishable from null, and a quote inside a field is escaped
-by doubling. Exports are folders of part files; ``single_part`` gathers a
-result into one file and is only for results whose size a limit bounds.
+by doubling. ``export_csv`` writes folders of part files, for tables of any size;
+``export_records`` writes one file under its exact name, as a user downloads it.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.sources.fs import path_exists, shared_dir
+from filmlake.sources.fs import file_names, path_exists, remove_scratch, replace_file, shared_dir
 from filmlake.sources.tables import checkpoint_table
 
 CSV_OPTIONS: dict[str, str] = {
@@ -54,23 +55,41 @@ def export_csv(
     return path
 
 
-def export_records(df: DataFrame, path: str, columns: dict[str, str], *, line: str | None = None) -> DataFrame:
-    """Write ``df`` as CSV to one part file at ``path`` and return the records that
-    the file holds, as ``line``, 0 for the header, and ``record``.
-
-    ``columns`` maps columns to display names. Only fields with a comma, a quote or
-    a line break are quoted, and null is an empty field. ``line`` names an integer
-    column, from 1, by which records are ordered; without it their order is open.
-    For results whose size a limit bounds. Without rows there is no file."""
-    fields = [F.coalesce(df[c].cast("string"), F.lit("")) for c in columns]
-    quote = F.lit('"')
-    quoted = [F.concat(quote, F.replace(f, quote, F.lit('""')), quote) for f in fields]
-    record = F.concat_ws(",", *[F.when(f.rlike('[,"\r\n]'), q).otherwise(f) for f, q in zip(fields, quoted, strict=True)])
-    place = (df[line] if line else F.lit(1)).cast("int")
+def csv_record(fields: list[Column]) -> Column:
+    """One record of a CSV file. Only fields with a comma, a quote or a line break are
+    quoted, and null is an empty field."""
+    texts, quote = [F.coalesce(f.cast("string"), F.lit("")) for f in fields], F.lit('"')
+    quoted = [F.concat(quote, F.replace(t, quote, F.lit('""')), quote) for t in texts]
+    return F.concat_ws(",", *[F.when(t.rlike('[,"\r\n]'), q).otherwise(t) for t, q in zip(texts, quoted, strict=True)])
+
+
+def write_records(header: str, records: DataFrame, path: str) -> DataFrame:
+    """Write ``record`` of all rows, by ``line``, after a header to the one file
+    ``path``, in place of an earlier one. Returns the records of the file with their
+    lines, 0 for the header. Without rows nothing is written or returned.
+
+    A download is one file, so one task copies it, from records stored before."""
+    spark = records.sparkSession
     # Stored first, so that the file and the records returned are the same.
-    rows = checkpoint_table(df.select(place.alias("line"), record.alias("record")), shared_dir(df.sparkSession), "records")
+    rows = checkpoint_table(records.select(F.col("line").cast("int"), "record"), shared_dir(spark), "records")
     if rows.isEmpty():
         return rows
-    records = df.sparkSession.createDataFrame([(0, ",".join(columns.values()))], rows.schema).unionByName(rows)
-    records.coalesce(1).sortWithinPartitions("line").select("record").write.text(unused_path(df, path))
-    return records
+    whole = spark.createDataFrame([(0, header)], rows.schema).unionByName(rows)
+    folder, _, name = path.rpartition("/")
+    parts = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    whole.coalesce(1).sortWithinPartitions("line").select("record").write.text(parts)
+    (part,) = (n for n in file_names(spark, parts) if n.startswith("part-"))
+    replace_file(spark, f"{parts}/{part}", path)
+    remove_scratch(spark, parts)
+    return whole
+
+
+def export_records(df: DataFrame, path: str, columns: dict[str, str], *, line: str | None = None) -> DataFrame:
+    """Write ``df`` as the CSV file ``path``, in place of an earlier one, and return
+    the records that it holds, as ``line``, 0 for the header, and ``record``.
+
+    ``columns`` maps columns to display names. ``line`` names an integer column,
+    from 1, by which records are ordered; without it their order is open. Without
+    rows nothing is written."""
+    records = df.select((df[line] if line else F.lit(1)).alias("line"), csv_record([df[c] for c in columns]).alias("record"))
+    return write_records(",".join(columns.values()), records, path)

@@ -48,6 +48,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a name, in place of an earlier file of that name. Readers see
+    one or the other, wherever the file system renames in one step."""
+    jvm = spark.sparkContext._jvm
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    _, to = _fs_and_path(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(to.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(_fs_and_path(spark, source)[1], to, overwrite)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made for itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def configured_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 

@@ -17,8 +17,7 @@ from filmlake.sources.export import export_records
 
 
 def file_text(path: str) -> str:
-    (part,) = glob.glob(f"{path}/part-*.txt")
-    with open(part, encoding="utf-8", newline="") as file:
+    with open(path, encoding="utf-8", newline="") as file:
         return file.read()
 
 
@@ -34,6 +33,27 @@ def test_records_are_quoted_only_where_needed(spark, scratch_dir):
     assert len(list(csv.reader(io.StringIO(text)))) == len(want)
 
 
+def test_a_file_replaces_the_earlier_one(spark, scratch_dir):
+    for title in ("first", "second"):
+        df = spark.createDataFrame([(title,)], "title string")
+        export_records(df, f"{scratch_dir}/exports/t.csv", {"title": "Title"})
+        assert file_text(f"{scratch_dir}/exports/t.csv") == f"Title\n{title}\n"
+
+
+def test_publish_reports(spark, sf0001, scratch_dir):
+    for _ in range(2):
+        listed = {r["file"]: r for r in reports.publish_reports(spark, sf0001, scratch_dir).collect()}
+        files = glob.glob(f"{scratch_dir}/exports/*.csv")
+        assert {f.rpartition("/")[2] for f in files} == set(listed)
+        assert len(listed) >= 11  # few titles may leave no frequent pairs
+        for path in files:
+            with open(path, newline="", encoding="utf-8") as file:
+                header, *records = csv.reader(file)
+            name = path.rpartition("/")[2]
+            assert (len(header), len(records)) == (listed[name]["fields"], listed[name]["records"])
+            assert {len(r) for r in records} == {len(header)}
+
+
 def test_no_rows_no_file(spark, scratch_dir):
     df = spark.createDataFrame([], "title string")
     assert export_records(df, f"{scratch_dir}/none.csv", {"title": "Title"}).count() == 0
@@ -59,8 +79,7 @@ def test_collaboration_pairs(spark, sf0001, scratch_dir):
 
 def test_heatmap_cells_match_the_file(spark, sf0001, scratch_dir):
     cells = {(r["line"], r["position"]): r for r in reports.heatmap_normalized_export(spark, sf0001, out_dir=scratch_dir).collect()}
-    (part,) = glob.glob(f"{scratch_dir}/exports/genre_heatmap_decade_norm_count.csv/part-*")
-    with open(part, newline="") as file:
+    with open(f"{scratch_dir}/exports/genre_heatmap_decade_norm_count.csv", newline="") as file:
         header, *records = csv.reader(file)
     assert len(cells) == len(records) * (len(header) - 1) > 0
     for i, record in enumerate(records, 1):

@@ -10,9 +10,9 @@ from filmlake.operators import overview as ov
 from filmlake.plans import build, collaboration, heatmap, overview, recommend
 
 
-def read_csv_folder(path: str) -> list[list[str]]:
+def read_csv_export(path: str) -> list[list[str]]:
     rows: list[list[str]] = []
-    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+    for part in sorted(glob.glob(f"{path}/part-*.csv")) or [path]:
         with open(part, newline="") as fh:
             got = list(csv.reader(fh))
         if got:
@@ -32,10 +32,10 @@ def test_overview_outputs(spark, sf0001, scratch_dir):
         "top_movies",
         "browse_table",
     }
-    top = read_csv_folder(f"{scratch_dir}/exports/top_movies")
+    top = read_csv_export(f"{scratch_dir}/exports/top_movies.csv")
     assert top[0] == ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"]
     assert len(top) - 1 == out["top_movies"].count()
-    browse = read_csv_folder(f"{scratch_dir}/exports/filtered_table")
+    browse = read_csv_export(f"{scratch_dir}/exports/filtered_table.csv")
     assert browse[0][-1] == "tconst" and len(browse) - 1 == out["browse_table"].count()
     direct = ov.overview_kpis(overview.filtered_movies(spark, sf0001)).first()
     assert tuple(out["overview_kpis"].first()) == tuple(direct)
@@ -43,7 +43,7 @@ def test_overview_outputs(spark, sf0001, scratch_dir):
 
 def test_collaboration_report(spark, sf0001, scratch_dir):
     out = collaboration.collaboration_report(spark, sf0001, min_films=2, max_people=50, out_dir=scratch_dir)
-    pairs = read_csv_folder(f"{scratch_dir}/exports/collaboration_pairs")
+    pairs = read_csv_export(f"{scratch_dir}/exports/collaboration_pairs.csv")
     assert pairs[0] == ["Director", "Actor", "Films together"]
     assert len(pairs) - 1 == out["collab_pairs_capped"].count()
     size = out["collab_graph_size"].first()
@@ -55,7 +55,7 @@ def test_collaboration_report(spark, sf0001, scratch_dir):
 
 def test_heatmap_export(spark, sf0001, scratch_dir):
     path = heatmap.export_heatmap(spark, sf0001, grain="decade", measure="count", out_dir=scratch_dir)
-    rows = read_csv_folder(path)
+    rows = read_csv_export(path)
     genres = rows[0][1:]
     assert rows[0][0] == "decade" and genres == sorted(genres)
     long = heatmap.genre_heatmap(spark, sf0001)
@@ -65,7 +65,7 @@ def test_heatmap_export(spark, sf0001, scratch_dir):
 def test_recommendations_export(spark, sf0001, scratch_dir):
     path = f"{scratch_dir}/recs"
     out = recommend.recommend_similar(spark, sf0001, min_votes=100, export_to=path)
-    rows = read_csv_folder(path)
+    rows = read_csv_export(path)
     assert rows[0] == ["similarity", "Title", "Year", "IMDb", "Votes"]
     assert len(rows) - 1 == out.count()
     assert all(len(r[0].split(".")[-1]) <= 6 for r in rows[1:])
