@@ -36,6 +36,8 @@ DIRECTIONS = 12
 CELL_ROWS, MOST_CELLS, SAMPLE = 16_384, 4096, 40_000
 #: Vectors in a leaf of a lower tree, and bytes of the vectors in a block and of the queries in a pack.
 LEAF, BLOCK_BYTES, PACK_BYTES = 64, 4 << 20, 1 << 18
+#: Leaves verified before the test is applied for the first time.
+FIRST_LEAVES = 8
 
 
 def chi_square_bound(certainty: float) -> float:
@@ -144,34 +146,32 @@ def query_packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([place | {"query": rows["key"].tolist()} | columns])
 
 
-def searched(k: int, longest: float, bound: float):
-    """The best ``k`` vectors of a block for each query of a pack, as far as they are
-    within its reach: the squared distance of the worst of the best ones so far."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pair in (p for batch in batches for p in batch.itertuples()):
-            keys, vectors = np.asarray(pair.keys, object), np.frombuffer(pair.vectors).reshape(len(pair.keys), -1)
-            low, high = np.frombuffer(pair.corners).reshape(2, -1, DIRECTIONS)
-            queries, points = (np.frombuffer(x).reshape(len(pair.query), -1) for x in (pair.vector, pair.point))
-            for name, query, point, reach in zip(pair.query, queries, points, np.frombuffer(pair.reach), strict=True):
-                away = (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(axis=1)
-                leaves, seen = np.argsort(away), 0
-                rows, distances = np.zeros(0, int), np.zeros(0)
-                while seen < len(leaves) and away[leaves[seen]] < bound * reach:
-                    some = leaves[seen : seen + max(4, seen)]
-                    seen += len(some)
-                    some = (some[:, None] * LEAF + np.arange(LEAF)).ravel()
-                    some = some[some < len(vectors)]
-                    products = vectors[some] @ query / (np.linalg.norm(query) * longest)
-                    rows, distances = np.r_[rows, some], np.r_[distances, 2 - 2 * products]
-                    if len(rows) >= k:
-                        best = np.argpartition(distances, k - 1)[:k]
-                        rows, distances = rows[best], distances[best]
-                        reach = min(reach, distances.max())
-                scores = (vectors[rows] * query).sum(axis=1)  # alike wherever a vector stands in a block
-                yield pd.DataFrame({"query": name, "key": keys[rows], "score": scores, "distance": distances})
-
-    return run
+def verified(pair, k: int, longest: float, bound: float) -> pd.DataFrame:
+    """The best ``k`` vectors of a block for each query of a pack. Leaves are verified
+    from the nearest one on, as far as the test does not rule them out. ``reach`` is the
+    squared distance of the worst of the best ones so far."""
+    vectors = np.frombuffer(pair.vectors).reshape(len(pair.keys), -1)
+    queries, points = (np.frombuffer(x).reshape(len(pair.query), -1) for x in (pair.vector, pair.point))
+    low, high = np.frombuffer(pair.corners).reshape(2, -1, 1, DIRECTIONS)
+    away = (np.maximum(0, np.maximum(low - points, points - high)) ** 2).sum(axis=2).T
+    reach = np.frombuffer(pair.reach)[:, None]
+    lengths, most = np.linalg.norm(queries, axis=1, keepdims=True) * longest, min(k, len(vectors))
+    distances, done = np.full((len(queries), len(vectors)), np.inf), np.zeros(away.shape, bool)
+    first = np.sort(away, axis=1)[:, min(FIRST_LEAVES, away.shape[1]) - 1, None]
+    for furthest in (first, np.inf):
+        chosen = (away <= furthest) & (away < bound * reach) & ~done
+        done |= chosen
+        for leaf in np.flatnonzero(chosen.any(axis=0)):
+            some, rows = np.flatnonzero(chosen[:, leaf]), slice(leaf * LEAF, (leaf + 1) * LEAF)
+            distances[some, rows] = 2 - 2 * (queries[some] @ vectors[rows].T) / lengths[some]
+        best = np.argpartition(distances, most - 1, axis=1)[:, :most]
+        found = np.take_along_axis(distances, best, axis=1)
+        if most == k:
+            reach = np.minimum(reach, found.max(axis=1, keepdims=True))
+    scores = (vectors[best] * queries[:, None]).sum(axis=2)  # alike wherever a vector stands in a block
+    query, place = np.nonzero(np.isfinite(found) & (found <= reach))
+    columns = {"query": np.asarray(pair.query, object)[query], "key": np.asarray(pair.keys, object)[best[query, place]]}
+    return pd.DataFrame(columns | {"score": scores[query, place], "distance": found[query, place]})
 
 
 def nearest_approximately(
@@ -218,7 +218,11 @@ def nearest_approximately(
             query_packs, "length int, cell int, query array<string>, vector binary, point binary, reach binary"
         )
         pairs = staged(packs, "query-packs").join(index.drop("low", "high"), ["length", "cell"])
-        return staged(pairs.mapInPandas(searched(k + 1, longest, bound), "query string, key string, score double, distance double"), "found")
+
+        def search_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (verified(pair, k + 1, longest, bound) for batch in batches for pair in batch.itertuples())
+
+        return staged(pairs.mapInPandas(search_pairs, "query string, key string, score double, distance double"), "found")
 
     queries = kinds.where("is_query").withColumn("point", projected(longest, True)(F.col("vector")))
     queries = staged(queries.withColumn("home", cell(F.col("point"))), "queries")
