@@ -30,6 +30,8 @@ from filmlake.llm.tables import corpus_table, staged
 
 #: Bytes of text that a task takes into memory at a time.
 CHUNK_BYTES = 8 << 20
+#: Bytes of text whose suffixes make up a group, about.
+GROUP_BYTES = 64 << 20
 #: The group number is the top of a label, so the top byte need not be sent.
 LEAST_GROUP_BITS = 8
 LABEL_BYTES = 7
@@ -90,7 +92,8 @@ def divide_suffixes(window: int, group_bits: int, chunk_bytes: int):
         seen = np.zeros(ends[-1], bool)
         seen[places[order[np.repeat(counts > 1, counts)]]] = True
         home = {"ids": docs["id"].tolist(), "hashes": docs["hash"].tolist(), "lengths": lengths.tolist()}
-        yield {"part": chunk % (1 << group_bits), "chunk": chunk, "seen": np.packbits(seen).tobytes()} | home
+        part = xxhash.xxh64_intdigest(chunk.to_bytes(8, "little")) >> (64 - group_bits)
+        yield {"part": part, "chunk": chunk, "seen": np.packbits(seen).tobytes()} | home
 
         kept = np.sort(order[starts])  # one suffix for each label
         labels, places = labels[kept], places[kept]
@@ -182,9 +185,10 @@ def remove_repeated_passages(
     words of one document; it is repeated if its words also start anywhere else,
     in the same document too. A null text has no words. Rows that repeat an id
     and its text repeat each other. Other columns are ignored."""
-    session = docs.sparkSession
-    group_bits = max(LEAST_GROUP_BITS, (int(session.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    size = docs.agg(F.sum(F.octet_length(content))).first()[0] or 0
+    groups = max(size // GROUP_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1)
+    group_bits = max(LEAST_GROUP_BITS, groups.bit_length())
     docs = docs.select(F.col(id).alias("id"), F.xxhash64(content).alias("hash"), content.alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     home = f"ids array<{kind}>, hashes array<long>, lengths array<long>, seen binary"
