@@ -92,7 +92,8 @@ def daily_counts(feed: DataFrame, state_horizon: str | None = None) -> DataFrame
     if state_horizon:
         f = f.withWatermark("snapshot_ts", state_horizon)
     rows = f.dropDuplicates([*FEED_COLUMNS]).select("day", F.lit(1).alias("s"), F.lit(0).alias("t"))
-    titles = f.dropDuplicates(["day", "tconst"]).select("day", F.lit(0).alias("s"), F.lit(1).alias("t"))
+    # The window holds event time, by which the state of past days can be dropped.
+    titles = f.withColumn("window", F.window("snapshot_ts", "1 day")).dropDuplicates(["window", "tconst"]).select("day", F.lit(0).alias("s"), F.lit(1).alias("t"))
     return (
         rows.unionByName(titles)
         .groupBy("day")
