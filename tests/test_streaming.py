@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,6 +78,19 @@ def test_incremental_catalogue_over_several_batches(spark, sf0001, scratch_dir):
     )
 
 
+def test_replaced_dump_is_read_again(spark, sf0001, scratch_dir):
+    folder, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    split_feed(sf0001, folder, parts=1, seed=5)
+    before = incremental.movies_clean_incremental(spark, folder, out).count()
+    basics = pq.read_table(f"{sf0001}/title_basics.parquet")
+    at = basics.column_names.index("primaryTitle")
+    os.unlink(f"{folder}/title_basics.parquet")  # a link made by this test
+    pq.write_table(basics.set_column(at, "primaryTitle", pa.array(["Another title"] * basics.num_rows)), f"{folder}/title_basics.parquet")
+    after = incremental.movies_clean_incremental(spark, folder, out)
+    assert after.count() == before
+    assert [r[0] for r in after.select("primaryTitle").distinct().collect()] == ["Another title"]
+
+
 def test_feed_as_a_folder_of_part_files(spark, sf0001, scratch_dir):
     folder = f"{scratch_dir}/feed"
     spark.read.parquet(f"{sf0001}/rating_snapshots.parquet").repartition(3).write.parquet(f"{folder}/rating_snapshots.parquet")
