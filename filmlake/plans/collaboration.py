@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
+from filmlake.operators import network
 from filmlake.plans.catalogue import output_root, read_inputs
-from filmlake.sources import read_dump, read_table, write_table
+from filmlake.sources import read_dump, read_table, shared_dir, write_table
 from filmlake.sources.export import export_records
 
 PAIR_EXPORT_NAMES = {"director": "Director", "actor": "Actor", "films": "Films together"}
@@ -92,6 +93,29 @@ def collab_components(spark: SparkSession, folder: str, min_films: int = 3) -> D
     return co.connected_components(_pairs(spark, folder, min_films))
 
 
+def collab_suggestions(spark: SparkSession, folder: str, min_films: int = 3, k: int = 10) -> DataFrame:
+    """Actors whom each director has never worked with, but their peers often cast."""
+    edges = _stored_edges(spark, folder)
+    return network.suggestions(co.pair_counts(edges, min_films), edges, k)
+
+
+def collab_paths(spark: SparkSession, folder: str, start: str | None = None, min_films: int = 3) -> DataFrame:
+    """The shortest chain of collaborations from everyone to ``start`` (default: the
+    person of the highest degree; without one there are no rows)."""
+    edges = _stored_edges(spark, folder)
+    if start is None:
+        top = co.top_people(co.pair_counts(edges, min_films), 1).first()
+        if top is None:
+            return spark.createDataFrame([], "name string, distance int, via string, tconst string")
+        start = top["name"]
+    return network.paths(edges, start)
+
+
+def _stored_edges(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return edges_from_dumps(spark, folder).checkpoint()
+
+
 def collaboration_report(
     spark: SparkSession,
     folder: str,

@@ -13,8 +13,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.plans.catalogue import output_root
-from filmlake.sources import keyed_log, read_dump
+from filmlake.operators import catalogue as cat
+from filmlake.operators.trending import trending
+from filmlake.plans.catalogue import output_root, read_inputs
+from filmlake.sources import keyed_log, read_dump, shared_dir
 from filmlake.streaming import ratings_feed as rf
 
 LATEST_SCHEMA = "tconst string, snapshot_ts timestamp, averageRating double, numVotes bigint"
@@ -93,6 +95,16 @@ def rating_trends_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return rf.monthly_trends(rating_history_clean(spark, folder))
 
 
+def trending_movies(spark: SparkSession, folder: str, days: int = 30, k: int = 10) -> DataFrame:
+    """Daily charts of the movies whose votes grew most."""
+    i = read_inputs(spark, folder, with_akas=False)
+    movies = cat.retained_movies(i["basics"], i["ratings"]).select("tconst", "primaryTitle")
+    history = rating_history_clean(spark, folder).where(F.col("numVotes").isNotNull())
+    last = history.groupBy("tconst", rf.utc_day().alias("day")).agg(F.max_by("numVotes", "snapshot_ts").alias("numVotes"))
+    shared_dir(spark)
+    return trending(last.join(movies, "tconst").checkpoint(), days, k)
+
+
 RATINGS_SCHEMA = "tconst string, averageRating double, numVotes bigint"
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import filters as flt
 from filmlake.operators import overview as ov
+from filmlake.operators import summaries
 from filmlake.plans.catalogue import catalogue, movies_clean, output_root, saved_catalogue
-from filmlake.sources import write_table
+from filmlake.sources import read_table, write_table
 from filmlake.sources.export import export_records
 
 TOP_FIELDS = ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"]
@@ -123,6 +124,32 @@ def top_movies_by_genre(spark: SparkSession, folder: str, spec: flt.FilterSpec |
     return ov.top_movies_by_genre(filtered_movies(spark, folder, spec))
 
 
+def overview_summaries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise the catalogue for quick overview figures and save the result."""
+    root = output_root(spark, out_dir)
+    return spark.read.parquet(write_table(summaries.summarise(catalogue(spark, folder)), root, "overview_summaries"))
+
+
+def quick_kpis(
+    spark: SparkSession,
+    out_dir: str | None = None,
+    *,
+    year_range: tuple[int, int] = (flt.DEFAULT_FIRST_YEAR, flt.DEFAULT_LAST_YEAR),
+    genres: tuple[str, ...] = (),
+    include_adult: bool = False,
+) -> DataFrame:
+    """The headline figures for one filter setting, from the saved summaries alone."""
+    saved = read_table(spark, output_root(spark, out_dir), "overview_summaries")
+    return summaries.figures_for(saved, *year_range, genres, include_adult)
+
+
+def overview_by_filter(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Save the summaries, and answer from them for every first year, pair of genres and
+    adult setting."""
+    saved = overview_summaries(spark, folder, out_dir)
+    return summaries.figures_by_filter(saved, flt.DEFAULT_FIRST_YEAR, flt.DEFAULT_LAST_YEAR)
+
+
 def overview_outputs(
     spark: SparkSession,
     folder: str,

@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
+from filmlake.operators.changes import changed_values
 from filmlake.plans.catalogue import read_inputs
-from filmlake.plans.incremental import IncrementalCatalogue, agg_state_of, by_title, published_agg
+from filmlake.plans.incremental import CATALOGUE_SCHEMA, IncrementalCatalogue, agg_state_of, by_title, published_agg
 from filmlake.sources import keyed_log, read_dump, write_table
 from filmlake.sources.tables import checkpoint_table
 from filmlake.streaming.ratings_feed import FEED_SCHEMA, ratings_merge
@@ -193,6 +194,16 @@ class CatalogueSync(IncrementalCatalogue):
         if query.exception() is not None:
             raise query.exception()
 
+    def changes(self) -> DataFrame:
+        """What all feeds together have changed in the catalogue that the dumps give. Only
+        titles that a batch has written are compared."""
+        base = self._base("movies_clean")
+        written = keyed_log.newest_rows(self.spark, self.catalogue_log, ["tconst"], CATALOGUE_SCHEMA)
+        if written is None:
+            return changed_values(base.limit(0), base.limit(0))
+        before = base.join(written.select("tconst").distinct(), "tconst", "left_semi")
+        return changed_values(before, written.where(~F.col(keyed_log.DELETED_COLUMN)))
+
     def agg_year_genre(self) -> DataFrame:
         return published_agg(self.agg_state())
 
@@ -215,3 +226,11 @@ def collab_edges_sync(spark: SparkSession, folder: str, out_dir: str | None = No
     job = CatalogueSync(spark, folder, out_dir)
     job.run()
     return job.edges()
+
+
+def catalogue_changes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every value of the catalogue that the feeds change, to look over before it is
+    published."""
+    job = CatalogueSync(spark, folder, out_dir)
+    job.run()
+    return job.changes()

@@ -63,6 +63,20 @@ def test_sync_over_several_batches_and_a_restart(spark, scratch_dir, name):
     compare_with_sql(job.edges(), con, reference_sql("collab_edges"), scratch_dir)
     compare_with_sql(job.agg_year_genre(), con, reference_sql("agg_year_genre"), scratch_dir)
     compare_with_sql(job.agg_decade_genre(), con, reference_sql("agg_decade_genre"), scratch_dir)
+    columns = ["tconst", "primaryTitle", "originalTitle", "startYear", "endYear", "runtimeMinutes", "isAdult", "genres", "averageRating", "numVotes", "director", "regions", "languages"]
+    con.execute(f"CREATE TABLE after AS {reference_sql('movies_clean')}")
+    after.joinpath("clean").mkdir()
+    con.execute(f"COPY after TO '{after}/clean/after.parquet'")
+    con = duck_for(str(source))
+    con.execute(f"CREATE TABLE before AS {reference_sql('movies_clean')}")
+    con.execute(f"CREATE TABLE after AS FROM '{after}/clean/after.parquet'")
+    each = " UNION ALL ".join(
+        f"SELECT coalesce(b.tconst, a.tconst) AS tconst, '{c}' AS column_name, CAST(b.{c} AS TEXT) AS old_value, CAST(a.{c} AS TEXT) AS new_value "
+        f"FROM (SELECT DISTINCT {', '.join(columns)} FROM before) b FULL JOIN (SELECT DISTINCT {', '.join(columns)} FROM after) a ON a.tconst = b.tconst "
+        f"WHERE a.{c} IS DISTINCT FROM b.{c}"
+        for c in columns
+    )
+    compare_with_sql(job.changes(), con, each, scratch_dir)
     # Repeated feed rows change nothing.
     written = [keyed_log.batch_ids(spark, log) for log in (job.catalogue_log, job.agg_log)]
     pq.write_table(parts["title_changes"][0], folder / "title_changes-again.parquet")
