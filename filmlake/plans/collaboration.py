@@ -78,9 +78,13 @@ def collab_graph_edges(
 
 
 def collab_graph_size(
-    spark: SparkSession, folder: str, min_films: int = 3, max_people: int = 150
+    spark: SparkSession, folder: str, min_films: int = 3, max_people: int = 150, out_dir: str | None = None
 ) -> DataFrame:
-    return co.graph_size(collab_graph_edges(spark, folder, min_films, max_people))
+    """Nodes and edges of the capped network. Its pairs are also written as CSV, and the
+    top pairs as table ``collab_top_pairs``."""
+    report = collaboration_report(spark, folder, min_films=min_films, max_people=max_people, out_dir=out_dir)
+    write_table(report["collab_top_pairs"], output_root(spark, out_dir), "collab_top_pairs")
+    return report["collab_graph_size"]
 
 
 def collab_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,17 +38,22 @@ def genre_heatmap(
     measure: str = "count",
     focus: tuple[str, ...] = (),
     normalize: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """The full period x genre grid in long form; absent cells are 0."""
-    return hm.heatmap_long(period_source(spark, folder, grain, measure), focus, normalize)
+    """The full period x genre grid in long form; absent cells are 0. The matrix is
+    also written as CSV."""
+    source = period_source(spark, folder, grain, measure)
+    if not source.table.isEmpty():
+        write_matrix(spark, source, focus, normalize, out_dir)
+    return hm.heatmap_long(source, focus, normalize)
 
 
-def genre_heatmap_year_rating(spark: SparkSession, folder: str) -> DataFrame:
-    return genre_heatmap(spark, folder, grain="year", measure="avg_rating")
+def genre_heatmap_year_rating(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return genre_heatmap(spark, folder, grain="year", measure="avg_rating", out_dir=out_dir)
 
 
-def heatmap_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return genre_heatmap(spark, folder, focus=NORMALIZED_FOCUS, normalize=True)
+def heatmap_normalized(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return genre_heatmap(spark, folder, focus=NORMALIZED_FOCUS, normalize=True, out_dir=out_dir)
 
 
 def export_heatmap(

@@ -16,6 +16,7 @@ from filmlake.operators import summaries
 from filmlake.plans.catalogue import catalogue, movies_clean, output_root, saved_catalogue
 from filmlake.sources import read_table, write_table
 from filmlake.sources.export import export_records
+from filmlake.sources.tables import checkpoint_table
 
 TOP_FIELDS = ["primaryTitle", "startYear", "genre", "averageRating", "numVotes", "director"]
 ALL_FILTERS = flt.FilterSpec(
@@ -108,12 +109,24 @@ def top_genres(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = N
     return ov.top_genres(filtered_movies(spark, folder, spec))
 
 
-def top_movies(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
-    return ov.top_movies(filtered_movies(spark, folder, spec))
+def top_movies(
+    spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The hundred best filtered movies, also written as ``top_movies.csv``."""
+    root = output_root(spark, out_dir)
+    top = checkpoint_table(ov.top_movies(filtered_movies(spark, folder, spec)), root, "top_movies")
+    export_records(top, f"{root}/exports/top_movies.csv", {c: c for c in TOP_FIELDS}, line="rank")
+    return top
 
 
-def browse_table(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:
-    return ov.browse_table(filtered_movies(spark, folder, spec))
+def browse_table(
+    spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """One row per filtered movie, also written as ``filtered_table.csv``."""
+    root = output_root(spark, out_dir)
+    browse = checkpoint_table(ov.browse_table(filtered_movies(spark, folder, spec)), root, "browse_table")
+    export_records(browse, f"{root}/exports/filtered_table.csv", {c: c for c in [*TOP_FIELDS, "tconst"]})
+    return browse
 
 
 def runtime_rating_sample(spark: SparkSession, folder: str, spec: flt.FilterSpec | None = None) -> DataFrame:

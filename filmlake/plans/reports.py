@@ -42,20 +42,22 @@ def top_movies_export(
     return export_records(top, path, {c: c for c in overview.TOP_FIELDS}, line="rank")
 
 
-def recommendations_export(spark: SparkSession, folder: str, out_dir: str | None = None, **settings) -> DataFrame:
+def recommendations_export(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    top_k: int = 10,
+    seed_label: str | None = None,
+    **pool: int | None,
+) -> DataFrame:
     """Write the recommendations for a movie to ``recommendations_knn.csv``, with
     similarities to six places. Returns ``rank`` and ``record`` of every record
-    after the header. ``settings`` are those of ``recommend_similar``."""
-    records = write_recommendations(recommend.recommend_similar(spark, folder, **settings), output_root(spark, out_dir))
+    after the header. ``pool`` are settings of ``rec_pool``."""
+    found = recommend.recommended(recommend.rec_pool(spark, folder, **pool), top_k, seed_label)
+    records = recommend.write_recommendations(found, output_root(spark, out_dir))
     return records.where("line > 0").select(F.col("line").alias("rank"), "record")
 
 
-def write_recommendations(found: DataFrame, root: str) -> DataFrame:
-    places = F.bround("similarity", 6).cast("decimal(38,6)").cast("string")
-    found = found.withColumn("similarity", F.regexp_replace(places, r"(\.\d+?)0+$", "$1"))
-    return export_records(found, f"{root}/exports/recommendations_knn.csv", recommend.RECOMMENDATION_EXPORT, line="rank")
-
-
 def collab_pairs_export(
     spark: SparkSession, folder: str, min_films: int = 3, max_people: int = 150, out_dir: str | None = None
 ) -> DataFrame:
@@ -132,7 +134,7 @@ def publish_reports(spark: SparkSession, folder: str, out_dir: str | None = None
     written = {
         "top_movies.csv": (len(top), export_records(ov.top_movies(movies), f"{root}/exports/top_movies.csv", {c: c for c in top}, line="rank")),
         "filtered_table.csv": (len(browse), export_records(ov.browse_table(movies), f"{root}/exports/filtered_table.csv", {c: c for c in browse})),
-        "recommendations_knn.csv": (len(recommend.RECOMMENDATION_EXPORT), write_recommendations(found, root)),
+        "recommendations_knn.csv": (len(recommend.RECOMMENDATION_EXPORT), recommend.write_recommendations(found, root)),
         "collaboration_pairs.csv": (
             len(collaboration.PAIR_EXPORT_NAMES),
             export_records(pairs, f"{root}/exports/collaboration_pairs.csv", collaboration.PAIR_EXPORT_NAMES),

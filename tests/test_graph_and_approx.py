@@ -107,3 +107,14 @@ def test_split_pair_expansion_gives_the_same_pairs(spark, sf0001, scratch_dir, c
     base = sim.rec_base(catalogue(spark, sf0001))
     got = sim.cosine_similarity_space(base, chunk=chunk)
     compare_with_sql(got, duck_for(sf0001), reference_sql("cosine_similarity_space"), scratch_dir)
+
+
+def test_exact_neighbours_where_one_director_made_most_titles(spark, scratch_dir):
+    """Made-up titles: every pair scored is the measure, with ties and empty fields."""
+    genres, directors = ["Drama", "Comedy,Drama", "Horror", ""], ["Ann Lee", "Ann Lee", "Ann Lee", "Ann Roe", "Bo Lee, Cy Roe", "Dee", ""]
+    rows = [(f"t{i:03}", genres[i * 7 % 4], directors[i % 7], ["1990", "2000", ""][i % 3]) for i in range(90)]
+    base = spark.createDataFrame(rows, "tconst string, genres string, director string, decade_bucket string").checkpoint()
+    want = sim.top_similar(sim.weighted_similarity(base), 5)
+    want.write.parquet(f"{scratch_dir}/want")
+    con = duck_for("")
+    compare_with_sql(sim.similar_titles_exact(base, 5), con, f"SELECT * FROM '{scratch_dir}/want/*.parquet'", scratch_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators import similarity as sim
 from filmlake.operators.filters import FilterSpec
-from filmlake.plans import catalogue, collaboration, heatmap, overview, reports
+from filmlake.plans import catalogue, collaboration, heatmap, overview, recommend, reports
 from filmlake.sources.export import export_records
 
 
@@ -115,3 +115,21 @@ def test_frequent_director_words_find_neighbours(spark):
     )
     found = sim.similar_titles_approx(titles)
     assert found.count() == 1500
+
+
+def test_jobs_write_their_downloads(spark, sf0001, scratch_dir):
+    overview.top_movies(spark, sf0001, out_dir=scratch_dir)
+    assert overview.browse_table(spark, sf0001, out_dir=scratch_dir).count() > 0
+    heatmap.genre_heatmap(spark, sf0001, out_dir=scratch_dir)
+    heatmap.genre_heatmap_year_rating(spark, sf0001, out_dir=scratch_dir)
+    recommend.recommend_similar(spark, sf0001, min_votes=100, out_dir=scratch_dir)
+    collaboration.collab_graph_size(spark, sf0001, min_films=1, out_dir=scratch_dir)
+    names = {f.rpartition("/")[2] for f in glob.glob(f"{scratch_dir}/exports/*.csv")}
+    assert names == {
+        "top_movies.csv",
+        "filtered_table.csv",
+        "genre_heatmap_decade_count.csv",
+        "genre_heatmap_year_avg.csv",
+        "recommendations_knn.csv",
+        "collaboration_pairs.csv",
+    }
