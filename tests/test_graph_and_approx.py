@@ -102,6 +102,13 @@ def test_approximate_neighbours_are_real_neighbours(spark, sf0001):
     assert overlap >= 0.5 * exact.count()
 
 
+def test_approximate_search_shuffles_only_the_nearest(spark, sf0001):
+    """Candidates are scored where they are listed: only titles meet the best of their
+    class in a join, and no pair of titles looks up its weights in one."""
+    found = sim.similar_titles_approx(sim.rec_base(catalogue(spark, sf0001)).checkpoint())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 @pytest.mark.parametrize("chunk", [7, 100_000])
 def test_split_pair_expansion_gives_the_same_pairs(spark, sf0001, scratch_dir, chunk):
     base = sim.rec_base(catalogue(spark, sf0001))
