@@ -157,7 +157,8 @@ class CatalogueSync(IncrementalCatalogue):
         basics = self.current("title_basics", "title_changes", TITLE_COLUMNS, titles, batch_id)
         credits = self.current("title_principals", "credit_changes", ["tconst", "ordering", "nconst", "category"], titles, batch_id)
         credits = checkpoint_table(credits.where(F.col("category").isin(*cat.DIRECTOR_ROLES, *cat.CAST_ROLES)), folder, "credits")
-        names = self.current("name_basics", "name_changes", ["nconst", "primaryName"], credits, batch_id)
+        # Stored, as a join may fail where one side is a union of shuffled tables and adaptive execution changes its parts.
+        names = checkpoint_table(self.current("name_basics", "name_changes", ["nconst", "primaryName"], credits, batch_id), folder, "names")
         inputs = read_inputs(self.spark, self.folder)
         latest = rows_with(self.records("rating_snapshots", batch_id + 1), "tconst", titles)
         ratings = ratings_merge(rows_with(inputs["ratings"], "tconst", titles), latest)

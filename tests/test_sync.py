@@ -13,7 +13,7 @@ import pytest
 
 from filmlake.operators.reference_sql import reference_sql
 from filmlake.plans import sync
-from filmlake.sources import keyed_log
+from filmlake.sources import current_version, keyed_log
 from sql_comparison import compare_with_sql, data_root, duck_for
 
 DUMPS = {"title_basics": "title_changes", "title_principals": "credit_changes", "name_basics": "name_changes"}
@@ -114,3 +114,5 @@ def test_namesakes_renames_and_removed_credits(spark, scratch_dir):
     assert edges()[2:] == [("t2", "Dee", "Ann"), ("t2", "Dee", "Bea"), ("t2", "Dee", "Cy")]
     write("name_changes", [("d", day[5], True, *[None] * 5)], sync.FEEDS["name_changes"][1])
     assert edges() == []
+    # Joins with large tables need the people as a stored table, not as a union.
+    assert current_version(spark, f"{job.dir}/batches", "names") is not None
