@@ -154,16 +154,18 @@ class CatalogueSync(IncrementalCatalogue):
         if titles.isEmpty():
             return
 
-        basics = self.current("title_basics", "title_changes", TITLE_COLUMNS, titles, batch_id)
+        # Tables with changes applied are stored, as a join may fail where one side is a union of shuffled tables and
+        # adaptive execution changes its parts. Most are also read several times.
+        basics = checkpoint_table(self.current("title_basics", "title_changes", TITLE_COLUMNS, titles, batch_id), folder, "basics")
         credits = self.current("title_principals", "credit_changes", ["tconst", "ordering", "nconst", "category"], titles, batch_id)
         credits = checkpoint_table(credits.where(F.col("category").isin(*cat.DIRECTOR_ROLES, *cat.CAST_ROLES)), folder, "credits")
-        # Stored, as a join may fail where one side is a union of shuffled tables and adaptive execution changes its parts.
         names = checkpoint_table(self.current("name_basics", "name_changes", ["nconst", "primaryName"], credits, batch_id), folder, "names")
         inputs = read_inputs(self.spark, self.folder)
         latest = rows_with(self.records("rating_snapshots", batch_id + 1), "tconst", titles)
-        ratings = ratings_merge(rows_with(inputs["ratings"], "tconst", titles), latest)
+        ratings = checkpoint_table(ratings_merge(rows_with(inputs["ratings"], "tconst", titles), latest), folder, "ratings")
         new = checkpoint_table(cat.build_movies_clean(basics, ratings, credits, names, inputs["akas"]), folder, "movies_clean")
-        self.replace_rows(rows_with(self.catalogue(before=batch_id), "tconst", titles), new, batch_id)
+        old = checkpoint_table(rows_with(self.catalogue(before=batch_id), "tconst", titles), folder, "old_movies_clean")
+        self.replace_rows(old, new, batch_id)
 
         new = checkpoint_table(co.collab_edges(new, credits, names), folder, "collabs_edges")
         old = rows_with(self.edges(before=batch_id), "tconst", titles).select(EDGE_COLUMNS)

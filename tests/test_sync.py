@@ -114,5 +114,6 @@ def test_namesakes_renames_and_removed_credits(spark, scratch_dir):
     assert edges()[2:] == [("t2", "Dee", "Ann"), ("t2", "Dee", "Bea"), ("t2", "Dee", "Cy")]
     write("name_changes", [("d", day[5], True, *[None] * 5)], sync.FEEDS["name_changes"][1])
     assert edges() == []
-    # Joins with large tables need the people as a stored table, not as a union.
-    assert current_version(spark, f"{job.dir}/batches", "names") is not None
+    # Joins with large tables need these as stored tables, not as unions.
+    for table in ("names", "basics", "ratings", "old_movies_clean"):
+        assert current_version(spark, f"{job.dir}/batches", table) is not None
