@@ -168,7 +168,7 @@ class CatalogueSync(IncrementalCatalogue):
         self.replace_rows(old, new, batch_id)
 
         new = checkpoint_table(co.collab_edges(new, credits, names), folder, "collabs_edges")
-        old = rows_with(self.edges(before=batch_id), "tconst", titles).select(EDGE_COLUMNS)
+        old = checkpoint_table(rows_with(self.edges(before=batch_id), "tconst", titles).select(EDGE_COLUMNS), folder, "old_collabs_edges")
         added, gone = new.join(old, EDGE_COLUMNS, "left_anti"), old.join(new, EDGE_COLUMNS, "left_anti")
         keyed_log.write_batch(added.select(EDGE_COLUMNS), self.edge_log, batch_id, deleted=gone)
 

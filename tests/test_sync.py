@@ -115,5 +115,5 @@ def test_namesakes_renames_and_removed_credits(spark, scratch_dir):
     write("name_changes", [("d", day[5], True, *[None] * 5)], sync.FEEDS["name_changes"][1])
     assert edges() == []
     # Joins with large tables need these as stored tables, not as unions.
-    for table in ("names", "basics", "ratings", "old_movies_clean"):
+    for table in ("names", "basics", "ratings", "old_movies_clean", "old_collabs_edges"):
         assert current_version(spark, f"{job.dir}/batches", table) is not None
