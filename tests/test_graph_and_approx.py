@@ -3,6 +3,8 @@ approximate figures against exact ones."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from filmlake.operators import similarity as sim
 from filmlake.operators.reference_sql import reference_sql
 from filmlake.plans import collaboration, recommend
 from filmlake.plans.catalogue import catalogue
+from filmlake.sources import shared_dir
 from sql_comparison import compare_with_sql, duck_for
 
 
@@ -125,3 +128,19 @@ def test_exact_neighbours_where_one_director_made_most_titles(spark, scratch_dir
     want.write.parquet(f"{scratch_dir}/want")
     con = duck_for("")
     compare_with_sql(sim.similar_titles_exact(base, 5), con, f"SELECT * FROM '{scratch_dir}/want/*.parquet'", scratch_dir)
+    compare_with_sql(sim.similar_titles_exact(base, 5, part_size=7), con, f"SELECT * FROM '{scratch_dir}/want/*.parquet'", scratch_dir)
+
+
+def test_exact_neighbours_store_no_pairs_of_directors(spark):
+    """Made-up titles of 2000 directors with the same first name: what is stored on the way
+    grows with the titles, not with their four million pairs."""
+
+    def stored() -> int:
+        folder = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    rows = [(f"t{i:04}", ("Drama", "Comedy")[i % 2], f"Ann L{i}", "1990") for i in range(2000)]
+    base = spark.createDataFrame(rows, "tconst string, genres string, director string, decade_bucket string").checkpoint()
+    before = stored()
+    assert sim.similar_titles_exact(base).count() == 20_000
+    assert stored() - before < 20_000_000
