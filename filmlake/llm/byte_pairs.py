@@ -43,11 +43,10 @@ TEXTS = 500
 LONG_WORD = 100
 
 
-class Tokens(dict):
-    """The bytes of each id; none for an id that is not in the vocabulary."""
-
-    def __missing__(self, id: int) -> bytes:
-        return b""
+def joined(table: pa.Array, places: np.ndarray) -> bytes:
+    """The entries of a table of bytes at some places, one after the other."""
+    _, ends, data = table.take(pa.array(places)).buffers()
+    return data.to_pybytes()[: np.frombuffer(ends, np.int64)[len(places)]] if len(places) else b""
 
 
 def printable_bytes() -> dict[str, int]:
@@ -76,7 +75,11 @@ class BytePairs:
         added = {t["content"].encode(): t["id"] for t in vocabulary.get("added_tokens", [])}
         self.added = {t: np.int32(i).tobytes() for t, i in added.items()}
         self.added_pattern = regex.compile(b"|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True)) or b"(?!)")
-        self.tokens = Tokens({i: t for t, i in (ids | added).items()})
+        tokens = {i: t for t, i in (ids | added).items()}
+        #: The bytes of each id, none for one that is not in the vocabulary and for the last
+        #: place, and each id as a number with a comma.
+        self.tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 2)], pa.large_binary())
+        self.numbers = pa.array([b"%d," % i for i in range(max(tokens) + 1)], pa.large_binary())
         self.cut_after = self.certain_cuts(as_bytes.values())
         #: Ids of fragments met before; the older half is given up when the newer is full.
         self.newer: dict[bytes, bytes] = {}
@@ -212,7 +215,13 @@ class BytePairs:
 
     def decode(self, ids) -> str:
         """The text of ids. Bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="replace")
+        ids = np.asarray(ids, np.int64)
+        known = np.where((ids >= 0) & (ids < len(self.tokens) - 1), ids, len(self.tokens) - 1)
+        return joined(self.tokens, known).decode(errors="replace")
+
+    def written(self, ids: np.ndarray) -> bytes:
+        """Ids of the vocabulary as decimal numbers with commas between them."""
+        return joined(self.numbers, ids)[:-1]
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -267,7 +276,7 @@ def decoded(ids: Column, spark: SparkSession, path: str) -> Column:
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         one = tokenizer()
-        return pd.Series([one.decode(() if i is None else i.tolist()) for i in ids], dtype=object)
+        return pd.Series([one.decode(() if i is None else i) for i in ids], dtype=object)
 
     return decode(ids)
 
@@ -290,9 +299,9 @@ def tokens_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     def round_trip(texts: pd.Series) -> pd.DataFrame:
         one = tokenizer()
         rows = []
-        for ids in map(np.ndarray.tolist, one.encode(t or "" for t in texts)):
-            written, text = ",".join(map(str, ids)), one.decode(ids)
-            rows.append((len(ids), sha256(written.encode()).hexdigest(), sha256(text.encode()).hexdigest()))
+        for ids in one.encode(t or "" for t in texts):
+            written, text = one.written(ids), one.decode(ids)
+            rows.append((len(ids), sha256(written).hexdigest(), sha256(text.encode()).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = corpus_table(spark, folder, "documents")

@@ -29,6 +29,13 @@ def test_ids_equal_those_of_the_public_library():
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_are_written_as_numbers_with_commas():
+    with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
+        own = byte_pairs.loaded(file.read())
+    for ids in own.encode(["", "a", "One, two; 33!"]):
+        assert own.written(ids).decode() == ",".join(map(str, ids.tolist()))
+
+
 def test_encoding_keeps_rows(documents):
     encoded = byte_pairs.encode_documents(documents, "text", byte_pairs.vocabulary_path())
     assert encoded.columns == [*documents.columns, "token_ids"]
