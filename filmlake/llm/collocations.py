@@ -34,7 +34,7 @@ from filmlake.llm.tables import corpus_table, staged
 END = b"\xff"
 #: Ends of pieces are marked, capital letters of ASCII made small, tabs made spaces.
 CHARACTERS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
-#: Bytes of text counted at a time, and of those whose words are apart in memory.
+#: Bytes of text counted at a time, and of those that are taken apart in one step.
 CHUNK_BYTES, SPLIT_BYTES = 12 << 20, 1 << 20
 #: Binary logarithm of the bits in the bitmap.
 BITS = 26
@@ -67,14 +67,22 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((language, bytes(data)) for language, data in waiting.items())
 
 
+def separate(data: bytes) -> pa.Array:
+    """The words of a text, and the ends of its pieces."""
+    characters = np.frombuffer(data, np.uint8)
+    ends, kept = characters == END[0], characters != ord(" ")
+    starts = kept.copy()
+    starts[1:] &= ends[1:] | ends[:-1] | ~kept[:-1]
+    offsets = np.append(np.flatnonzero(starts[kept]), kept.sum()).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(characters[kept])])
+
+
 def numbered(data: bytes) -> tuple[np.ndarray, list[bytes]]:
     """The words of a text by number, and what the numbers stand for. Number 0 ends
     a piece."""
-    ids: defaultdict[bytes, int] = defaultdict()
-    ids.default_factory = ids.__len__
-    ids[END]  # takes the number
-    word = [np.fromiter(map(ids.__getitem__, some.replace(END, b" \xff ").split()), np.int32) for some in pieces(data, SPLIT_BYTES)]
-    return np.concatenate(word), list(ids)
+    parts = [pa.array([END], pa.binary()), *map(separate, pieces(data, SPLIT_BYTES))]  # the end takes the first number
+    found = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+    return found.indices.to_numpy()[1:], found.dictionary.to_pylist()
 
 
 def possible_starts(word: np.ndarray, words: list[bytes], language: str, size: int, frequent: np.ndarray | None) -> np.ndarray:
@@ -108,9 +116,13 @@ def counted_stripes(length: int, frequent: Broadcast | None):
             prefix = word[at].astype(np.int64) if length > 1 else np.zeros(len(at), np.int64)
             for j in range(1, length - 1):
                 prefix = np.unique(prefix * len(words) + word[at + j], return_inverse=True)[1]
-            code, first, n = np.unique(prefix * len(words) + word[at + length - 1], return_index=True, return_counts=True)
+            place = np.zeros(prefix.max() + 1, np.int64)
+            place[prefix] = at  # any place where the prefix stands
+            codes = np.sort(prefix * len(words) + word[at + length - 1])
+            first = np.flatnonzero(np.diff(codes, prepend=-1))
+            code, n = codes[first], np.diff(first, append=len(codes))
             stripes = np.flatnonzero(np.diff(code // len(words), prepend=-1))
-            texts = [b" ".join([words[w] for w in word[i : i + length - 1]]).decode() for i in at[first[stripes]].tolist()]
+            texts = [b" ".join([words[w] for w in word[i : i + length - 1]]).decode() for i in place[code[stripes] // len(words)].tolist()]
             ends = pa.array(np.r_[stripes, len(code)], pa.int32())
             names = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
             columns = {
