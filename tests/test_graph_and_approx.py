@@ -119,6 +119,14 @@ def test_split_pair_expansion_gives_the_same_pairs(spark, sf0001, scratch_dir, c
     compare_with_sql(got, duck_for(sf0001), reference_sql("cosine_similarity_space"), scratch_dir)
 
 
+def test_pairs_of_one_text_are_listed_by_many_tasks(spark):
+    """Made-up titles of one decade, whose pairs are too many for one task."""
+    base = spark.range(9000).selectExpr("concat('t', id) AS tconst", "'' AS genres", "'' AS director", "'1990' AS decade_bucket").checkpoint()
+    tasks = sim.cosine_similarity_space(base).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 9000**2
+    assert len(tasks) > 1
+
+
 def test_exact_neighbours_where_one_director_made_most_titles(spark, scratch_dir):
     """Made-up titles: every pair scored is the measure, with ties and empty fields."""
     genres, directors = ["Drama", "Comedy,Drama", "Horror", ""], ["Ann Lee", "Ann Lee", "Ann Lee", "Ann Roe", "Bo Lee, Cy Roe", "Dee", ""]
