@@ -127,6 +127,19 @@ def test_pairs_of_one_text_are_listed_by_many_tasks(spark):
     assert len(tasks) > 1
 
 
+def test_weighted_pairs_are_never_shuffled(spark):
+    """Made-up titles: the plan deals titles over the tasks, and only then lists their pairs."""
+    rows = [("t1", "Drama", "Ann Lee", "1990"), ("t2", "Drama", "Bo Lee", None), ("t3", None, "", "1990")]
+    base = spark.createDataFrame(rows, "tconst string, genres string, director string, decade_bucket string").checkpoint()
+    pairs = sim.weighted_similarity(base)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
+    assert {(r["tconst_a"], r["tconst_b"]) for r in pairs.collect()} == {(a, b) for a in ("t1", "t2", "t3") for b in ("t1", "t2", "t3")} - {
+        ("t2", "t3"),
+        ("t3", "t2"),
+    }
+
+
 def test_exact_neighbours_where_one_director_made_most_titles(spark, scratch_dir):
     """Made-up titles: every pair scored is the measure, with ties and empty fields."""
     genres, directors = ["Drama", "Comedy,Drama", "Horror", ""], ["Ann Lee", "Ann Lee", "Ann Lee", "Ann Roe", "Bo Lee, Cy Roe", "Dee", ""]
