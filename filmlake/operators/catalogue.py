catalogue_sync: join and compare only what the catalogue can list

Symptom: catching up with the feeds shuffled nine times the size of the tables, and the shuffle grew slightly faster than they did.
Evidence: each batch joined credits, names and ratings for every title reached, though most are series, episodes or old films. Old and new catalogue rows were shuffled twice to compare them, and the same ids were made distinct before each lookup.
Fix: titles that are never listed leave before the joins. Old and new rows are compared in one shuffle, ids are stored once, the index of credits by person is shuffled once, and a log of one batch is read without looking for newer rows.
Effect: at 1 GB of input CPU 2489 -> 2134 s, shuffle 9.41 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 8.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 554 -> 394 MB; at 6 GB of input CPU 10024 -> 7820 s, shuffle 61.75 -> 42.93 GB, spill 0.10 -> 0.04 GB, read 56.40 -> 50.62 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 1527 -> 1242 MB; with hot keys, at 1 GB of input CPU 2419 -> 1967 s, shuffle 9.08 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 8.40 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 554 -> 394 MB.

@@ -74,6 +74,12 @@ def typed_titles(basics: DataFrame) -> DataFrame:
     )
 
 
+def is_recent_movie(title_type: str = "movie", min_year: int = 1990) -> Column:
+    """Whether a row of the title dump has the type and year that ``movie_titles`` keeps,
+    to leave out other rows before they are joined. The type must not be a null token."""
+    return (F.col("titleType") == F.lit(title_type)) & (parse_whole_number("startYear") >= F.lit(min_year))
+
+
 def movie_titles(
     basics: DataFrame,
     *,

@@ -90,6 +90,13 @@ def by_title(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("tconst").sortWithinPartitions("tconst")
 
 
+def uneven_rows(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each row that one table has more often than the other, once, with how many ``more``
+    the new one has. Both are compared in one shuffle."""
+    both = new.withColumn("more", F.lit(1)).unionByName(old.withColumn("more", F.lit(-1)))
+    return both.groupBy(*new.columns).agg(F.sum("more").alias("more")).where("more != 0")
+
+
 class IncrementalCatalogue:
     """State and batch logic of the incremental catalogue for one dump folder."""
 
@@ -191,8 +198,7 @@ class IncrementalCatalogue:
 
         try:
             # Titles whose rows stay as they are need no update.
-            either = new_rows.exceptAll(old_rows).unionByName(old_rows.exceptAll(new_rows))
-            differ = keep(either.select("tconst").distinct())
+            differ = keep(uneven_rows(new_rows, old_rows).select("tconst").distinct())
             if differ.isEmpty():
                 self._snapshot(batch_id)
                 return

@@ -31,7 +31,7 @@ from filmlake.operators import catalogue as cat
 from filmlake.operators import collaboration as co
 from filmlake.operators.changes import changed_values
 from filmlake.plans.catalogue import read_inputs
-from filmlake.plans.incremental import CATALOGUE_SCHEMA, IncrementalCatalogue, agg_state_of, by_title, published_agg
+from filmlake.plans.incremental import CATALOGUE_SCHEMA, IncrementalCatalogue, agg_state_of, by_title, published_agg, uneven_rows
 from filmlake.sources import keyed_log, read_dump, write_table
 from filmlake.sources.tables import checkpoint_table
 from filmlake.streaming.ratings_feed import FEED_SCHEMA, ratings_merge
@@ -85,8 +85,9 @@ def newness(feed: str) -> Column:
 
 
 def rows_with(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows of a table whose ``key`` is among ``ids``."""
-    few = [r[0] for r in ids.select(key).distinct().limit(FEW_IDS + 1).collect()]
+    """The rows of a table whose ``key`` is among ``ids``, a stored table that lists each
+    of them once, so that its first rows tell whether they are few."""
+    few = [r[0] for r in ids.select(key).limit(FEW_IDS + 1).collect()]
     return table.where(F.col(key).isin(few)) if len(few) <= FEW_IDS else table.join(ids.select(key), key, "left_semi")
 
 
@@ -111,8 +112,9 @@ class CatalogueSync(IncrementalCatalogue):
         write_table(agg_state_of(clean), self.base, "agg_state")
         write_table(by_title(co.collab_edges(clean, i["principals"], i["names"])), self.base, "collabs_edges")
         credits = i["principals"].where(F.col("category").isin(*cat.DIRECTOR_ROLES, *cat.CAST_ROLES))
-        credits = credits.select("nconst", "tconst").distinct()
-        write_table(credits.repartitionByRange("nconst", "tconst").sortWithinPartitions("nconst"), self.base, "credits_by_person")
+        # A title that lists a person twice may stay twice, as titles found here are made distinct later.
+        credits = credits.select("nconst", "tconst").repartitionByRange("nconst", "tconst").sortWithinPartitions("nconst")
+        write_table(credits, self.base, "credits_by_person")
 
     def edges(self, before: int | None = None) -> DataFrame:
         return self._over_base(self._base("collabs_edges"), self.edge_log, EDGE_COLUMNS, EDGE_SCHEMA, before)
@@ -156,21 +158,25 @@ class CatalogueSync(IncrementalCatalogue):
 
         # Tables with changes applied are stored, as a join may fail where one side is a union of shuffled tables and
         # adaptive execution changes its parts. Most are also read several times.
-        basics = checkpoint_table(self.current("title_basics", "title_changes", TITLE_COLUMNS, titles, batch_id), folder, "basics")
-        credits = self.current("title_principals", "credit_changes", ["tconst", "ordering", "nconst", "category"], titles, batch_id)
+        # Series, episodes and old films leave first, as nothing else is needed of titles that are never listed.
+        basics = self.current("title_basics", "title_changes", TITLE_COLUMNS, titles, batch_id).where(cat.is_recent_movie())
+        basics = checkpoint_table(basics, folder, "basics")
+        credits = self.current("title_principals", "credit_changes", ["tconst", "ordering", "nconst", "category"], basics, batch_id)
         credits = checkpoint_table(credits.where(F.col("category").isin(*cat.DIRECTOR_ROLES, *cat.CAST_ROLES)), folder, "credits")
-        names = checkpoint_table(self.current("name_basics", "name_changes", ["nconst", "primaryName"], credits, batch_id), folder, "names")
+        people = checkpoint_table(credits.select("nconst").distinct(), folder, "people")
+        names = checkpoint_table(self.current("name_basics", "name_changes", ["nconst", "primaryName"], people, batch_id), folder, "names")
         inputs = read_inputs(self.spark, self.folder)
-        latest = rows_with(self.records("rating_snapshots", batch_id + 1), "tconst", titles)
-        ratings = checkpoint_table(ratings_merge(rows_with(inputs["ratings"], "tconst", titles), latest), folder, "ratings")
+        latest = rows_with(self.records("rating_snapshots", batch_id + 1), "tconst", basics)
+        ratings = checkpoint_table(ratings_merge(rows_with(inputs["ratings"], "tconst", basics), latest), folder, "ratings")
         new = checkpoint_table(cat.build_movies_clean(basics, ratings, credits, names, inputs["akas"]), folder, "movies_clean")
         old = checkpoint_table(rows_with(self.catalogue(before=batch_id), "tconst", titles), folder, "old_movies_clean")
         self.replace_rows(old, new, batch_id)
 
         new = checkpoint_table(co.collab_edges(new, credits, names), folder, "collabs_edges")
         old = checkpoint_table(rows_with(self.edges(before=batch_id), "tconst", titles).select(EDGE_COLUMNS), folder, "old_collabs_edges")
-        added, gone = new.join(old, EDGE_COLUMNS, "left_anti"), old.join(new, EDGE_COLUMNS, "left_anti")
-        keyed_log.write_batch(added.select(EDGE_COLUMNS), self.edge_log, batch_id, deleted=gone)
+        uneven = uneven_rows(new, old)
+        added, gone = (uneven.where(side).select(EDGE_COLUMNS) for side in ("more > 0", "more < 0"))
+        keyed_log.write_batch(added, self.edge_log, batch_id, deleted=gone)
 
     def _snapshot(self, batch_id: int) -> None:
         super()._snapshot(batch_id)

@@ -90,6 +90,8 @@ def newest_rows(
     rows = parts[0].withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
     for p in parts[1:]:
         rows = rows.unionByName(p.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")))
+    if start is None and len(ids) == 1:
+        return rows  # no other batch has an older row
     newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
     return rows.withColumn("_newest", newest).where(F.col(BATCH_COLUMN) == F.col("_newest")).drop("_newest")
 

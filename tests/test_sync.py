@@ -13,7 +13,8 @@ import pytest
 
 from filmlake.operators.reference_sql import reference_sql
 from filmlake.plans import sync
-from filmlake.sources import current_version, keyed_log
+from filmlake.plans.incremental import uneven_rows
+from filmlake.sources import current_version, keyed_log, read_table
 from sql_comparison import compare_with_sql, data_root, duck_for
 
 DUMPS = {"title_basics": "title_changes", "title_principals": "credit_changes", "name_basics": "name_changes"}
@@ -110,6 +111,9 @@ def test_namesakes_renames_and_removed_credits(spark, scratch_dir):
     assert edges() == both  # the namesake still gives the edge
     write("name_changes", [("b", day[3], False, "Bea", None, None, None, None), ("b", day[1], True, *[None] * 5)], sync.FEEDS["name_changes"][1])
     assert edges() == [("t1", "Dee", "Bea"), ("t1", "Dee", "Cy")]
+    # The renamed person also played in t2, which is too old to be listed, so only t1 is worked out.
+    for table in ("basics", "credits"):
+        assert {r.tconst for r in read_table(spark, f"{job.dir}/batches", table).collect()} == {"t1"}
     write("title_changes", [("t2", day[4], False, "movie", "T", "T", None, "1999", None, None, "Drama")], sync.FEEDS["title_changes"][1])
     assert edges()[2:] == [("t2", "Dee", "Ann"), ("t2", "Dee", "Bea"), ("t2", "Dee", "Cy")]
     write("name_changes", [("d", day[5], True, *[None] * 5)], sync.FEEDS["name_changes"][1])
@@ -117,3 +121,13 @@ def test_namesakes_renames_and_removed_credits(spark, scratch_dir):
     # Joins with large tables need these as stored tables, not as unions.
     for table in ("names", "basics", "ratings", "old_movies_clean", "old_collabs_edges"):
         assert current_version(spark, f"{job.dir}/batches", table) is not None
+
+
+def test_rows_are_compared_by_how_often_they_occur(spark):
+    """Made-up rows with nulls and repeats, compared in one shuffle."""
+    schema = "tconst string, genre string"
+    new = spark.createDataFrame([("a", None), ("b", "Drama"), ("b", "Drama"), ("c", None), (None, None)], schema)
+    old = spark.createDataFrame([("a", None), ("b", "Drama"), ("c", "War"), (None, None)], schema)
+    uneven = uneven_rows(new, old)
+    assert uneven._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in uneven.collect()} == {("b", "Drama", 1), ("c", None, 1), ("c", "War", -1)}
