@@ -25,14 +25,14 @@ def trending(measured: DataFrame, days: int = 30, k: int = 10) -> DataFrame:
         )
     ).alias("change")
     changes = measured.select(*title, change).select(*title, "change.*")
-    changes = changes.groupBy(*title, "day").agg(F.max("now").alias("now"), F.max("earlier").alias("earlier"))
+    # Changes of one day see each other's values; only the last of them leads on to a later day.
     in_order = Window.partitionBy(*title).orderBy("day")
     gains = changes.select(
         *title,
         "day",
         F.lead("day").over(in_order).alias("until"),
         (F.last("now", ignorenulls=True).over(in_order) - F.last("earlier", ignorenulls=True).over(in_order)).alias("votes_gained"),
-    ).where("votes_gained > 0")
+    ).where("votes_gained > 0 AND until > day")
     charts = gains.select(F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), *title, "votes_gained")
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.col("votes_gained").desc(), "tconst"))
     return (
